@@ -18,8 +18,10 @@ from clickstar.functions.text import extract_user_id as extract_user_id_col
 from clickstar.functions.users import user_type
 from clickstar.operators import cleaning, filters, geo, holidays, identity, quality, windows
 from clickstar.plans import clean as clean_plan
-from clickstar.plans import reports, star
-from clickstar.session import read_table
+from clickstar.plans import refresh, reports, star
+from clickstar.session import read_table, scratch_path
+from clickstar.sources import event_store, exports, feed, stages
+from clickstar.streaming import arrivals
 
 # Parameters of the sample filter jobs.
 SAMPLE_EVENT_NAME = "search"
@@ -300,3 +302,102 @@ def cast_raw_types(spark: SparkSession, root: str) -> DataFrame:
 def nest_events(spark: SparkSession, root: str) -> DataFrame:
     """Raw events turned back into feed envelopes."""
     return cleaning.nest_events(_raw(spark, root))
+
+
+# --- feed, stages and warehouse ----------------------------------------------------------
+
+
+def _feed(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "feed_responses")
+
+
+def extract_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Every envelope of every usable feed fetch."""
+    return feed.extract_windows(_feed(spark, root))
+
+
+def failed_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Feed fetches that landed nothing usable."""
+    return feed.failed_fetches(_feed(spark, root))
+
+
+def fetch_raw_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Land every window of the feed as raw-stage chunks and read the stage back."""
+    path = scratch_path(spark, "raw-stage")
+    return refresh.land_feed(spark, _feed(spark, root), path)
+
+
+def write_raw_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Store the raw events as one chunk per window and read the stage back."""
+    path = scratch_path(spark, "raw-stage")
+    stages.write_raw_windows(_raw(spark, root), path)
+    return stages.read_raw_stage(spark, path)
+
+
+def write_stage(spark: SparkSession, root: str) -> DataFrame:
+    """Store the clean events as the clean stage and read it back."""
+    path = scratch_path(spark, "clean-stage")
+    stages.write_stage(clean_events(spark, root), path)
+    return stages.read_stage(spark, path, schemas.CLEAN)
+
+
+def _loaded_warehouse(spark: SparkSession, root: str):
+    path = scratch_path(spark, "warehouse")
+    clean_path = scratch_path(spark, "clean-stage")
+    stages.write_stage(clean_events(spark, root), clean_path)
+    clean = stages.read_stage(spark, clean_path, schemas.CLEAN)
+    warehouse, _ = refresh.load_warehouse(spark, clean, _countries(spark, root), _rules(spark, root), path)
+    return warehouse
+
+
+def fact_events(spark: SparkSession, root: str) -> DataFrame:
+    """Load the five star tables from the raw events and return the stored fact table."""
+    return _loaded_warehouse(spark, root).read("events")
+
+
+def export_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Export both sample reports as datasets and read them back."""
+    star_tables_ = _loaded_warehouse(spark, root).star()
+    paths = exports.export_reports(reports.report_tables(star_tables_), scratch_path(spark, "reports"))
+    return exports.read_exports(spark, paths)
+
+
+def run_full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The whole daily run from the feed to the two reports."""
+    return refresh.run_full_refresh(
+        spark, _feed(spark, root), _countries(spark, root), _rules(spark, root), scratch_path(spark, "refresh")
+    )
+
+
+# --- event store and endpoint ----------------------------------------------------------------
+
+
+def _envelopes(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "event_envelopes")
+
+
+def load_event_store(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the keyed event store from the envelopes; empty when the load is refused."""
+    try:
+        return event_store.load_event_store(_envelopes(spark, root), scratch_path(spark, "event-store")).select(
+            *schemas.RAW_COLUMNS
+        )
+    except quality.ConstraintViolation:
+        return spark.createDataFrame([], schemas.RAW)
+
+
+def serve_event_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every recorded endpoint request against the envelope store."""
+    store = event_store.distinct_store(_envelopes(spark, root))
+    return event_store.serve_event_requests(read_table(spark, root, "api_requests"), store)
+
+
+def query_events(spark: SparkSession, root: str) -> DataFrame:
+    """'search' events of 24 and 25 December 2025 from the store, as envelopes."""
+    store = event_store.distinct_store(_envelopes(spark, root))
+    return filters.query_events(store, SAMPLE_EVENT_NAME, *SAMPLE_QUERY_PERIOD)
+
+
+def late_arrivals_by_window(spark: SparkSession, root: str) -> DataFrame:
+    """Per five-minute event-time window, events and those that arrived late."""
+    return arrivals.late_arrivals_by_window(_envelopes(spark, root))

@@ -46,14 +46,19 @@ def flatten_events(envelopes: DataFrame) -> DataFrame:
     return envelopes.select("event", *[F.col("properties")[f].alias(f) for f in schemas.PROPERTY_FIELDS])
 
 
+def typed_columns() -> list:
+    """The seven raw columns typed from flattened feed text, in stage order."""
+    cols = {c: F.col(c).cast("string") for c in schemas.RAW_COLUMNS if c != "time"}
+    cols["time"] = parse_event_time(F.col("time").cast("string"))
+    return [cols[c].alias(c) for c in schemas.RAW_COLUMNS]
+
+
 def cast_raw_types(flat: DataFrame) -> DataFrame:
     """Type flattened feed rows: ``time`` parsed to ``timestamp_ntz``, attributes as text.
 
     Unparseable time gives NULL; the row is kept (see :func:`parse_event_time`).
     """
-    cols = {c: F.col(c).cast("string") for c in schemas.RAW_COLUMNS if c != "time"}
-    cols["time"] = parse_event_time(F.col("time").cast("string"))
-    return flat.select(*[cols[c].alias(c) for c in schemas.RAW_COLUMNS])
+    return flat.select(*typed_columns())
 
 
 def nest_events(df: DataFrame) -> DataFrame:

@@ -74,16 +74,20 @@ def spread_by_key(
     *,
     top_n: int = DEFAULT_TOP_N,
     buckets: int | None = None,
+    partitions: int | None = None,
 ) -> tuple[DataFrame, DataFrame, int]:
     """Hash-partition ``df`` by ``keys`` plus a salt that splits the hot keys.
 
     Returns the partitioned frame (with ``_salt``), the hot-key table and the
-    bucket count, for :func:`join_per_key`.
+    bucket count, for :func:`join_per_key`. ``partitions`` fixes the partition
+    count; by default adaptive execution sizes it.
     """
     buckets = buckets or default_buckets(df)
     hot = hot_keys(df, keys, top_n)
     salted = salt_rows(df, keys, hot, buckets, content)
-    return salted.repartition(*[F.col(k) for k in keys], F.col(SALT)), hot, buckets
+    cols = [*[F.col(k) for k in keys], F.col(SALT)]
+    spread = salted.repartition(partitions, *cols) if partitions else salted.repartition(*cols)
+    return spread, hot, buckets
 
 
 def join_per_key(
