@@ -19,7 +19,7 @@ from clickstar.functions.users import user_type
 from clickstar.operators import cleaning, filters, geo, holidays, identity, quality, windows
 from clickstar.plans import clean as clean_plan
 from clickstar.plans import refresh, reports, star
-from clickstar.session import read_table, scratch_path
+from clickstar.session import materialize, read_table, scratch_path
 from clickstar.sources import event_store, exports, feed, stages
 from clickstar.streaming import arrivals
 
@@ -213,7 +213,7 @@ def dim_event_date(spark: SparkSession, root: str) -> DataFrame:
 
 def star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The five star tables built from the raw events, kept in memory (not stored)."""
-    clean = clean_events(spark, root).checkpoint(eager=True)
+    clean = materialize(clean_events(spark, root), "clean-stage")
     return star.build_star(clean, _countries(spark, root), _rules(spark, root))
 
 

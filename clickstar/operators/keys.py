@@ -8,21 +8,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.operators.skew import default_buckets
+from clickstar.session import materialize
 
+# Up to this many rows, a dimension is numbered by one sorted window task.
+SMALL_DIMENSION_ROWS = 100_000
 
-def dense_keys(df: DataFrame, order: Sequence[str], key: str = "id", partitions: int | None = None) -> DataFrame:
+
+def dense_keys(
+    df: DataFrame,
+    order: Sequence[str],
+    key: str = "id",
+    partitions: int | None = None,
+    small_rows: int = SMALL_DIMENSION_ROWS,
+) -> DataFrame:
     """Number the rows of ``df`` 1, 2, 3, ... in ascending ``order`` (binary order for text).
 
-    The rows are range-partitioned and sorted within partitions, each row records
-    its partition and position, and a reliable checkpoint pins that layout. The
-    per-partition counts (one row per partition) give running offsets, which are
-    broadcast back. ``order`` must identify rows uniquely for the result to be fixed.
+    A bounded check first counts at most ``small_rows + 1`` rows; a dimension
+    within that bound (devices, locations, most user tables) is numbered by a
+    single window task, which is proven small.
+
+    Larger inputs are range-partitioned and sorted within partitions, and each
+    row records its partition and position. The tagged rows are written once
+    under the shared checkpoint folder, so the per-partition counts and the
+    numbering read the same layout even if tasks are retried. The counts (one
+    row per partition) give running offsets, which are broadcast back.
+    ``order`` must identify rows uniquely for the result to be fixed.
     """
-    n = partitions or default_buckets(df)
     cols = [F.asc_nulls_first(c) for c in order]
+    if small_rows and df.limit(small_rows + 1).count() <= small_rows:
+        return df.withColumn(key, F.row_number().over(Window.orderBy(*cols)).cast("long"))
+    n = partitions or default_buckets(df)
     ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
     tagged = ranged.withColumns({"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(tagged, "dense-keys")
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -48,3 +48,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table ``name`` stored under ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the input
+    only once and stores it columnar, so later reads prune columns.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
