@@ -211,14 +211,19 @@ FROM (SELECT DISTINCT window_start, window_end FROM feed_responses)
 _BOUND = r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
 
 
-def _valid_bound(expr: str) -> str:
+def period_bound_sql(expr: str) -> str:
+    """DuckDB expression: a request-period bound as a timestamp, NULL unless valid."""
     parts = ", ".join(f"TRY_CAST(regexp_extract({expr}, '^{_BOUND}$', {i}) AS INT)" for i in range(1, 7))
     return (
-        f"(regexp_full_match({expr}, '{_BOUND}') AND TRY_CAST(regexp_extract({expr}, '^{_BOUND}$', 6) AS INT) < 60 "
-        f"AND try(make_timestamp({parts})) IS NOT NULL)"
+        f"CASE WHEN regexp_full_match({expr}, '{_BOUND}') AND TRY_CAST(regexp_extract({expr}, '^{_BOUND}$', 6) AS INT) < 60 "
+        f"THEN try(make_timestamp({parts})) END"
     )
 
 
+def _valid_bound(expr: str) -> str:
+    return f"(({period_bound_sql(expr)}) IS NOT NULL)"
+
+
 VALIDATE_PERIODS = f"""
 SELECT request_id, n_parts::INT AS n_parts,
        CASE WHEN n_parts = 2 THEN coalesce({_valid_bound("p[1]")}, false) END AS start_valid,

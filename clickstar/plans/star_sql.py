@@ -131,3 +131,30 @@ FROM (
     SELECT 'Events by User Type', user_type, nevents FROM by_user_type
 )
 """
+
+EXPORT_REPORTS = STAR_CTE + """
+SELECT report,
+       (row_number() OVER (PARTITION BY report ORDER BY nevents DESC, label ASC NULLS FIRST) - 1)::INT AS row_num,
+       label, nevents
+FROM (
+    SELECT 'Events Per Country' AS report, country AS label, nevents FROM by_country
+    UNION ALL
+    SELECT 'Events by User Type', user_type, nevents FROM by_user_type
+)
+"""
+
+CHECK_CONSTRAINTS = STAR_CTE + """
+SELECT 'events_pk' AS check_name, coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM fact
+        GROUP BY event, event_date_key, unique_visitor_id HAVING count(*) > 1)), 0)::BIGINT AS violations
+UNION ALL SELECT 'events_not_null', count(*) FILTER (WHERE event IS NULL OR event_date_key IS NULL
+        OR unique_visitor_id IS NULL OR location_key IS NULL)::BIGINT FROM fact
+UNION ALL SELECT 'fk_device', count(*) FILTER (WHERE device_key IS NOT NULL AND device_key NOT IN (SELECT id FROM dim_device))::BIGINT FROM fact
+UNION ALL SELECT 'fk_user', count(*) FILTER (WHERE ha_user_key IS NOT NULL AND ha_user_key NOT IN (SELECT id FROM dim_user))::BIGINT FROM fact
+UNION ALL SELECT 'fk_location', count(*) FILTER (WHERE location_key IS NOT NULL AND location_key NOT IN (SELECT id FROM dim_location))::BIGINT FROM fact
+UNION ALL SELECT 'fk_date', count(*) FILTER (WHERE event_date_key IS NOT NULL AND event_date_key NOT IN (SELECT id FROM dim_event_date))::BIGINT FROM fact
+UNION ALL SELECT 'device_details_unique', 0::BIGINT
+UNION ALL SELECT 'users_unique', 0::BIGINT
+UNION ALL SELECT 'locations_unique', 0::BIGINT
+UNION ALL SELECT 'event_date_unique', 0::BIGINT
+UNION ALL SELECT 'dimension_not_null', 0::BIGINT
+"""

@@ -8,7 +8,9 @@ import pytest
 
 from clickstar import jobs
 from clickstar.operators import reference_sql as op_sql
-from clickstar.plans import clean_sql, star_sql
+from clickstar.plans import clean_sql, refresh_sql, star_sql
+from clickstar.sources import reference_sql as source_sql
+from clickstar.streaming import reference_sql as stream_sql
 from tests.helpers import assert_same_rows
 
 CASES = {
@@ -56,6 +58,16 @@ CASES = {
     "build_report": star_sql.BUILD_REPORT,
     "fact_events": star_sql.FACT_EVENTS,
     "write_stage": clean_sql.CLEAN_EVENTS,
+    "check_constraints": star_sql.CHECK_CONSTRAINTS,
+    "export_reports": star_sql.EXPORT_REPORTS,
+    "run_full_refresh": refresh_sql.RUN_FULL_REFRESH,
+    "extract_windows": source_sql.EXTRACT_WINDOWS,
+    "failed_fetches": source_sql.FAILED_FETCHES,
+    "fetch_raw_windows": source_sql.FETCH_RAW_WINDOWS,
+    "serve_event_requests": source_sql.SERVE_EVENT_REQUESTS,
+    "query_events": source_sql.QUERY_EVENTS,
+    "load_event_store": source_sql.LOAD_EVENT_STORE,
+    "late_arrivals_by_window": stream_sql.LATE_ARRIVALS_BY_WINDOW,
 }
 
 
