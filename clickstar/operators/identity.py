@@ -80,22 +80,27 @@ def with_visitor_summary(
     rows: DataFrame,
     content: list[str] | tuple[str, ...],
     prepare=None,
+    row_level=None,
     *,
     user: str = USER,
     top_n: int = DEFAULT_TOP_N,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Rows joined with their visitor's summary, computed in one shuffle of the rows.
-
-    The rows are hash-partitioned once by visitor plus a salt for hot visitors;
-    ``prepare`` (for example dedup and id extraction) runs on that partitioning,
-    the summary is aggregated from it and joined back without moving the rows
-    again.
+    """Rows joined with their visitor's summary, with one shuffle of the rows.
+
+    The rows are hash-partitioned once by visitor plus a salt for hot visitors,
+    and ``prepare`` (for example dedup and id extraction) runs on that
+    partitioning. Every summary aggregate is a minimum or maximum, which
+    duplicates cannot change, so the summary is aggregated straight from the
+    input rows after the row-level steps ``row_level`` (combined map-side;
+    only per-visitor partial results move) and joined back without moving the
+    rows again.
     """
     spread, hot, n = spread_by_key(rows, [VISITOR], content, top_n=top_n, buckets=buckets)
     if prepare is not None:
         spread = prepare(spread)
-    summary = visitor_summary(spread, user)
+    summary_input = row_level(rows) if row_level is not None else rows
+    summary = visitor_summary(summary_input, user)
     return join_per_key(spread, summary, [VISITOR], hot, n)
 
 

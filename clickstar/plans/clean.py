@@ -9,8 +9,9 @@ visitor left with several ids, rows whose id differs from its latest row's id
 are deleted.
 
 Physical plan: the rows are shuffled once, by visitor plus a salt for hot
-visitors. Dedup, the visitor summary and its join all run on that
-partitioning; only the (much smaller) summary moves again.
+visitors; dedup and the join with the visitor summary run on that
+partitioning. The summary (minima and maxima only) is aggregated map-side
+from the scanned rows, so only per-visitor partial results move.
 """
 
 from __future__ import annotations
@@ -34,11 +35,14 @@ from clickstar.operators.skew import SALT
 CONFLICT_COLUMNS = ("_min_id", "_max_id", "_latest_id")
 
 
+def _extract(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ha_user_id", extract_user_id("ha_user_id"))
+
+
 def _dedup_and_extract(spread: DataFrame) -> DataFrame:
     # The salt is a function of the row content, so it may join the dedup key:
     # the grouping then matches the partitioning and needs no further shuffle.
-    deduped = spread.dropDuplicates([*schemas.RAW_COLUMNS, SALT])
-    return deduped.withColumn("ha_user_id", extract_user_id("ha_user_id"))
+    return _extract(spread.dropDuplicates([*schemas.RAW_COLUMNS, SALT]))
 
 
 def filled_events(
@@ -59,7 +63,7 @@ def filled_events(
     spread = {"buckets": buckets}
     if top_n is not None:
         spread["top_n"] = top_n
-    joined = with_visitor_summary(rows, list(schemas.RAW_COLUMNS), _dedup_and_extract, **spread)
+    joined = with_visitor_summary(rows, list(schemas.RAW_COLUMNS), _dedup_and_extract, _extract, **spread)
     filled = joined.select(
         "event",
         "time",
