@@ -103,3 +103,33 @@ def join_per_key(
     """
     replicated = replicate_hot(per_key, keys, hot, buckets)
     return spread.join(replicated, [*keys, SALT], "left")
+
+
+# A lookup table proven to hold at most this many rows is broadcast.
+BROADCAST_ROWS = 200_000
+
+
+def is_bounded(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    broadcast_rows: int = BROADCAST_ROWS,
+    top_n: int = DEFAULT_TOP_N,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Left-join a lookup ``table`` (unique on ``keys``) onto ``rows``.
+
+    A table proven small by a bounded count is broadcast, so the rows do not
+    move. Otherwise the rows are shuffled once by key plus a salt that splits
+    the heaviest keys, and only the hot keys' table rows are replicated.
+    """
+    if is_bounded(table, broadcast_rows):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    spread, hot, n = spread_by_key(rows, keys, rows.columns, top_n=top_n, buckets=buckets)
+    return join_per_key(spread, table, keys, hot, n).drop(SALT)

@@ -20,6 +20,7 @@ from clickstar.functions.devices import device_type
 from clickstar.operators.geo import country_attributes
 from clickstar.operators.holidays import flag_holidays
 from clickstar.operators.keys import dense_keys
+from clickstar.operators.skew import lookup_join
 
 
 def dim_device(clean: DataFrame) -> DataFrame:
@@ -79,6 +80,8 @@ def fact_rows(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     A NULL user id, or a browser or os that is NULL, gives a NULL key. Rows
     without a user id get a join key that cannot match (real ids are digit
     runs), spread by a hash of the row, so they do not pile up in one task.
+    Each lookup broadcasts a dimension proven small and otherwise shuffles the
+    rows once with hot keys salted (see :func:`lookup_join`).
     """
     dates = dims["event_date"].select("time", F.col("id").alias("event_date_key"))
     users = dims["users"].select(F.col("ha_user_id").alias("_user_key"), F.col("id").alias("ha_user_key"))
@@ -86,13 +89,11 @@ def fact_rows(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     devices = dims["device_details"].select("browser", "os", F.col("id").alias("device_key"))
     spread_null = F.concat(F.lit("~"), F.pmod(F.xxhash64(*[F.col(c) for c in schemas.CLEAN_COLUMNS]), F.lit(1 << 16)).cast("string"))
     rows = clean.withColumn("_user_key", F.coalesce(F.col("ha_user_id"), spread_null))
-    joined = (
-        rows.join(places, "country", "left")
-        .join(devices, ["browser", "os"], "left")
-        .join(users, "_user_key", "left")
-        .join(dates, "time", "left")
-    )
-    return joined.select(*[f.name for f in schemas.FACT.fields])
+    rows = lookup_join(rows, places, ["country"])
+    rows = lookup_join(rows, devices, ["browser", "os"])
+    rows = lookup_join(rows, users, ["_user_key"])
+    rows = lookup_join(rows, dates, ["time"])
+    return rows.select(*[f.name for f in schemas.FACT.fields])
 
 
 def build_star(clean: DataFrame, country_codes: DataFrame, holiday_rules: DataFrame) -> dict[str, DataFrame]:

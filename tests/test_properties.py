@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickstar import schemas
 from clickstar.operators import identity
 from clickstar.operators.keys import dense_keys
-from clickstar.operators.skew import spread_by_key
+from clickstar.operators.skew import lookup_join, spread_by_key
 from clickstar.operators.windows import assign_windows, generate_windows
 from clickstar.plans import clean as clean_plan
 from tests.test_golden import COUNTRIES, COUNTRY_SCHEMA
@@ -125,3 +125,12 @@ def test_spread_keeps_duplicates_together(spark):
     per_row = spread.groupBy(*schemas.RAW_COLUMNS).agg(F.count_distinct("_salt").alias("s"))
     assert per_row.where(F.col("s") > 1).count() == 0
     assert spread.where(F.col("unique_visitor_id") == "hot").select("_salt").distinct().count() > 1
+
+
+def test_lookup_join_salted_path_equals_plain_join(spark):
+    rows = spark.createDataFrame(_random_events(7), schemas.RAW)
+    table = spark.createDataFrame([(f"v{i}", i) for i in range(8)] + [("hot", 99)], "unique_visitor_id string, n int")
+    plain = sorted(map(repr, rows.join(table, "unique_visitor_id", "left").collect()))
+    for bound in (0, 1000):
+        got = lookup_join(rows, table, ["unique_visitor_id"], broadcast_rows=bound, top_n=2, buckets=4)
+        assert sorted(map(repr, got.select(*rows.join(table, "unique_visitor_id", "left").columns).collect())) == plain
