@@ -144,6 +144,11 @@ def conflict_audit(spark: SparkSession, root: str) -> DataFrame:
     return clean_plan.conflict_counts(_filled(spark, root))
 
 
+def latest_pair_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The filled rows of conflicted visitors that carry the winning id."""
+    return clean_plan.latest_pair_rows(_filled(spark, root))
+
+
 def stale_pair_rows(spark: SparkSession, root: str) -> DataFrame:
     """The filled rows deleted because their id is not the visitor's latest."""
     return clean_plan.stale_rows(_filled(spark, root))
@@ -260,6 +265,12 @@ def build_report(spark: SparkSession, root: str) -> DataFrame:
 # --- fetch windows ----------------------------------------------------------------------
 
 
+def generate_windows(spark: SparkSession, root: str) -> DataFrame:
+    """The consecutive five-minute windows of the period the raw stage was landed for."""
+    start, end = windows.stage_period(_raw(spark, root))
+    return windows.generate_windows(spark, start, end)
+
+
 def assign_windows(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated events assigned to the closed five-minute windows of the landed period."""
     raw = _raw(spark, root)

@@ -1,9 +1,9 @@
 """Country normalization and enrichment from a country reference table.
 
 The reference table has columns ``alpha2, alpha3, numeric_code, name,
-official_name, continent``. It is small and does not grow with the events, so
-Spark's size-checked broadcast join serves every lookup without a shuffle of
-the event side.
+official_name, continent``. It is small and does not grow with the events; a
+bounded count proves it small, and lookups broadcast it, so the event side
+never moves.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickstar.operators.skew import lookup_join
+
 # Label for a country code that is NULL or matches no country.
 UNKNOWN = "Unknown"
 
@@ -46,8 +48,8 @@ def normalize_country(
     """
     if on_unknown not in ("label", "raise"):
         raise ValueError("on_unknown must be 'label' or 'raise'")
-    aliases = country_aliases(country_codes).withColumnRenamed("country", "_country")
-    joined = df.withColumn("_alias", F.lower(F.col(source))).join(aliases.withColumnRenamed("alias", "_alias"), "_alias", "left")
+    aliases = country_aliases(country_codes).select(F.col("alias").alias("_alias"), F.col("country").alias("_country"))
+    joined = lookup_join(df.withColumn("_alias", F.lower(F.col(source))), aliases, ["_alias"])
     if on_unknown == "label":
         value = F.coalesce(F.col("_country"), F.lit(UNKNOWN))
     else:

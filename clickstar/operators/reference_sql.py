@@ -199,6 +199,8 @@ assigned AS (
 
 ASSIGN_WINDOWS = _ASSIGNED + "SELECT * FROM assigned"
 
+GENERATE_WINDOWS = _ASSIGNED + "SELECT * FROM grid"
+
 EVENTS_PER_WINDOW = _ASSIGNED + "SELECT window_id, count(*)::BIGINT AS nevents FROM assigned GROUP BY window_id"
 
 LABEL_WINDOWS = """

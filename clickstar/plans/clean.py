@@ -88,6 +88,12 @@ def stale_rows(filled: DataFrame) -> DataFrame:
     return filled.where(~keep_consistent()).select(*schemas.CLEAN_COLUMNS)
 
 
+def latest_pair_rows(filled: DataFrame) -> DataFrame:
+    """Filled rows of conflicted visitors that carry the winning (latest) id; these survive."""
+    conflicted = F.coalesce(F.col("_min_id") < F.col("_max_id"), F.lit(False))
+    return filled.where(conflicted & (F.col("ha_user_id") == F.col("_latest_id"))).select(*schemas.CLEAN_COLUMNS)
+
+
 def conflict_counts(filled: DataFrame) -> DataFrame:
     """One row: conflicted visitors, their identified rows, and the rows step 7 deletes."""
     conflicted = F.coalesce(F.col("_min_id") < F.col("_max_id"), F.lit(False))

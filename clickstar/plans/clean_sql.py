@@ -87,6 +87,10 @@ SELECT f.* FROM filled f JOIN latest l USING (unique_visitor_id)
 WHERE f.ha_user_id IS DISTINCT FROM l.latest_id
 """
 
+LATEST_PAIR_ROWS = FILLED_EVENTS_CTE + """
+SELECT f.* FROM filled f JOIN latest l USING (unique_visitor_id) WHERE f.ha_user_id = l.latest_id
+"""
+
 CONFLICT_AUDIT = FILLED_EVENTS_CTE + """
 SELECT (SELECT count(*) FROM conflicted)::BIGINT AS conflicted_visitors,
        (SELECT count(*) FROM filled WHERE ha_user_id IS NOT NULL

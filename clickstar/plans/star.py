@@ -59,7 +59,7 @@ def dim_event_date(clean: DataFrame, holiday_rules: DataFrame) -> DataFrame:
     """One member per distinct timestamp, with calendar parts and the holiday flag."""
     times = calendar_attributes(clean.select("time").distinct())
     days = flag_holidays(times.select("date").distinct(), holiday_rules).select("date", "is_holiday")
-    flagged = times.join(days, "date", "left")
+    flagged = lookup_join(times, days, ["date"])
     keyed = dense_keys(flagged, ["time"])
     return keyed.select(*[f.name for f in schemas.EVENT_DATE.fields])
 

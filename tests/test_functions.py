@@ -22,6 +22,9 @@ from clickstar.operators.holidays import flag_holidays
 from tests.test_golden import COUNTRIES, COUNTRY_SCHEMA, RULE_SCHEMA, RULES
 
 
+# Every id, device, time text and country value below is made up for the tests.
+
+
 def _one(spark, expr, values, dtype="string"):
     df = spark.createDataFrame([(v,) for v in values], f"v {dtype}")
     return [r[0] for r in df.select(expr(F.col("v"))).collect()]

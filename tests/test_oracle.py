@@ -43,6 +43,8 @@ CASES = {
     "conflicting_visitors": clean_sql.CONFLICTING_VISITORS,
     "latest_user_per_visitor": clean_sql.LATEST_USER_PER_VISITOR,
     "stale_pair_rows": clean_sql.STALE_PAIR_ROWS,
+    "latest_pair_rows": clean_sql.LATEST_PAIR_ROWS,
+    "generate_windows": op_sql.GENERATE_WINDOWS,
     "conflict_audit": clean_sql.CONFLICT_AUDIT,
     "visitor_profiles": clean_sql.VISITOR_PROFILES,
     "dim_device": star_sql.DIM_DEVICE,
