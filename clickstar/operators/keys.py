@@ -11,7 +11,7 @@ from clickstar.operators.skew import default_buckets
 from clickstar.session import materialize
 
 # Up to this many rows, a dimension is numbered by one sorted window task.
-SMALL_DIMENSION_ROWS = 100_000
+SMALL_DIMENSION_ROWS = 500_000
 
 
 def dense_keys(
