@@ -96,13 +96,16 @@ def join_per_key(
     keys: Sequence[str],
     hot: DataFrame,
     buckets: int,
+    how: str = "left",
 ) -> DataFrame:
-    """Left-join per-key attributes onto rows partitioned by :func:`spread_by_key`.
+    """Join ``per_key`` rows onto rows partitioned by :func:`spread_by_key`.
 
-    The row side keeps its partitioning; only the per-key side is shuffled.
+    Each hot key's ``per_key`` rows are copied once per salt bucket, so every
+    salted slice of a hot key meets all of them. The row side keeps its
+    partitioning; only the ``per_key`` side is shuffled.
     """
     replicated = replicate_hot(per_key, keys, hot, buckets)
-    return spread.join(replicated, [*keys, SALT], "left")
+    return spread.join(replicated, [*keys, SALT], how)
 
 
 # A lookup table proven to hold at most this many rows is broadcast.
