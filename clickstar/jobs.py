@@ -348,14 +348,14 @@ def write_raw_windows(spark: SparkSession, root: str) -> DataFrame:
 def write_stage(spark: SparkSession, root: str) -> DataFrame:
     """Store the clean events as the clean stage and read it back."""
     path = scratch_path(spark, "clean-stage")
-    stages.write_stage(clean_events(spark, root), path)
+    clean_plan.write_clean_stage(_raw(spark, root), _countries(spark, root), path)
     return stages.read_stage(spark, path, schemas.CLEAN)
 
 
 def _loaded_warehouse(spark: SparkSession, root: str):
     path = scratch_path(spark, "warehouse")
     clean_path = scratch_path(spark, "clean-stage")
-    stages.write_stage(clean_events(spark, root), clean_path)
+    clean_plan.write_clean_stage(_raw(spark, root), _countries(spark, root), clean_path)
     clean = stages.read_stage(spark, clean_path, schemas.CLEAN)
     warehouse, _ = refresh.load_warehouse(spark, clean, _countries(spark, root), _rules(spark, root), path)
     return warehouse

@@ -16,7 +16,9 @@ from the scanned rows, so only per-visitor partial results move.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickstar import schemas
@@ -30,6 +32,9 @@ from clickstar.operators.identity import (
     with_visitor_summary,
 )
 from clickstar.operators.skew import SALT
+from clickstar.sources.stages import write_stage
+
+log = logging.getLogger(__name__)
 
 # Internal columns the conflict reports read from the filled rows.
 CONFLICT_COLUMNS = ("_min_id", "_max_id", "_latest_id")
@@ -102,3 +107,25 @@ def conflict_counts(filled: DataFrame) -> DataFrame:
         F.count_if(conflicted & F.col("ha_user_id").isNotNull()).cast("long").alias("conflicted_rows"),
         F.count_if(~keep_consistent()).cast("long").alias("deleted_rows"),
     )
+
+
+def write_clean_stage(raw: DataFrame, country_codes: DataFrame, path: str, **options) -> dict[str, int]:
+    """Clean ``raw`` and replace the clean stage at ``path``; returns and logs the conflict counts.
+
+    ``conflicted_rows`` (identified rows of conflicted visitors) and
+    ``deleted_rows`` are observed while the stage is written, so reporting them
+    costs no extra pass over the data.
+    """
+    filled = filled_events(raw, country_codes, **options)
+    conflicted = F.coalesce(F.col("_min_id") < F.col("_max_id"), F.lit(False))
+    observation = Observation("clean_stage")
+    observed = filled.observe(
+        observation,
+        F.count_if(conflicted & F.col("ha_user_id").isNotNull()).alias("conflicted_rows"),
+        F.count_if(~keep_consistent()).alias("deleted_rows"),
+        F.count(F.lit(1)).alias("filled_rows"),
+    )
+    write_stage(observed.where(keep_consistent()).select(*schemas.CLEAN_COLUMNS), path)
+    counts = {k: int(v or 0) for k, v in observation.get.items()}
+    log.info("clean stage written to %s: %s", path, counts)
+    return counts

@@ -130,3 +130,9 @@ def test_star_and_reports(golden):
     report = sorted((r["report"], r["row_num"], r["label"], r["nevents"]) for r in reports.build_report(tables).collect())
     assert report[:2] == [("Events Per Country", 0, "United States", 3), ("Events Per Country", 1, "Germany", 2)]
     assert ("Events by User Type", 0, "Authenticated", 6) in report
+
+
+def test_clean_stage_write_reports_conflicts(golden, scratch):
+    raw, countries, _ = golden
+    counts = clean_plan.write_clean_stage(raw, countries, scratch + "/clean")
+    assert counts == {"conflicted_rows": 5, "deleted_rows": 2, "filled_rows": 10}
