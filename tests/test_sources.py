@@ -203,3 +203,34 @@ def test_feed_extraction_and_landing(spark, scratch):
     land_feed(spark, responses.where(F.col("window_start") == w0), resumed_path)
     resumed = land_feed(spark, responses, resumed_path, only_missing=True)
     assert sorted(tuple(r) for r in resumed.collect()) == sorted(tuple(r) for r in landed.collect())
+
+
+def test_full_refresh_is_repeatable(spark, scratch):
+    from clickstar.plans.refresh import Layout, run_full_refresh
+    from tests.test_golden import COUNTRIES, COUNTRY_SCHEMA, RULE_SCHEMA, RULES
+
+    w0, w1 = T0, T0 + dt.timedelta(minutes=5)
+    # Invented feed: two windows sharing an edge event, one failed fetch.
+    rows = [
+        (1, "s", w0, w1, w1, 200, json.dumps({"data": [
+            {"event": "view", "properties": {"time": "2025-12-20 00:01:00", "unique_visitor_id": "a", "ha_user_id": "7",
+                                             "browser": "Chrome", "os": "Linux", "country_code": "US"}},
+            {"event": "edge", "properties": {"time": "2025-12-20 00:05:00", "unique_visitor_id": "b", "country_code": "nld"}},
+        ]})),
+        (2, "s", w1, w1 + dt.timedelta(minutes=5), w1, 503, "Service Unavailable"),
+        (3, "s", w1, w1 + dt.timedelta(minutes=5), w1 + dt.timedelta(minutes=6), 200, json.dumps({"data": [
+            {"event": "edge", "properties": {"time": "2025-12-20 00:05:00", "unique_visitor_id": "b", "country_code": "nld"}},
+        ]})),
+    ]
+    responses = _feed(spark, rows)
+    countries = spark.createDataFrame(COUNTRIES, COUNTRY_SCHEMA)
+    rules = spark.createDataFrame(RULES, RULE_SCHEMA)
+    root = os.path.join(scratch, "refresh")
+    first = sorted(tuple(r) for r in run_full_refresh(spark, responses, countries, rules, root).collect())
+    tables = {n: sorted(map(repr, spark.read.parquet(f"{Layout(root).warehouse}/{n}").collect())) for n in schemas.STAR_TABLES}
+    second = sorted(tuple(r) for r in run_full_refresh(spark, responses, countries, rules, root).collect())
+    assert first == second
+    assert tables == {n: sorted(map(repr, spark.read.parquet(f"{Layout(root).warehouse}/{n}").collect())) for n in schemas.STAR_TABLES}
+    assert ("Events Per Country", "Netherlands", 1, 0) in first and ("Events Per Country", "United States", 1, 1) in first
+    exported = sorted(os.listdir(Layout(root).reports))
+    assert exported == ["Events_Per_Country", "Events_by_User_Type"]
