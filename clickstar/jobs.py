@@ -403,6 +403,11 @@ def serve_event_requests(spark: SparkSession, root: str) -> DataFrame:
     return event_store.serve_event_requests(read_table(spark, root, "api_requests"), store)
 
 
+def rejected_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Endpoint requests that match nothing because their period is malformed, with the reason."""
+    return event_store.rejected_requests(read_table(spark, root, "api_requests"))
+
+
 def query_events(spark: SparkSession, root: str) -> DataFrame:
     """'search' events of 24 and 25 December 2025 from the store, as envelopes."""
     store = event_store.distinct_store(_envelopes(spark, root))

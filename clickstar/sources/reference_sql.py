@@ -111,3 +111,14 @@ SELECT * FROM typed WHERE (SELECT n FROM violations) = 0
 WRITE_RAW_WINDOWS = """
 SELECT event, time, unique_visitor_id, ha_user_id, browser, os, country_code, window_id FROM raw_events
 """
+
+REJECTED_REQUESTS = f"""
+WITH req AS (
+    SELECT request_id, nullif(timeperiod, '') AS tp, string_split(nullif(timeperiod, ''), '::') AS p FROM api_requests
+)
+SELECT request_id,
+       CASE WHEN len(p) <> 2 THEN 'bad_period_shape' ELSE 'bad_period_bound' END AS reason
+FROM req
+WHERE tp IS NOT NULL
+  AND (len(p) <> 2 OR ({period_bound_sql("p[1]")}) IS NULL OR ({period_bound_sql("p[2]")}) IS NULL)
+"""

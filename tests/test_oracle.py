@@ -68,6 +68,7 @@ CASES = {
     "fetch_raw_windows": source_sql.FETCH_RAW_WINDOWS,
     "serve_event_requests": source_sql.SERVE_EVENT_REQUESTS,
     "query_events": source_sql.QUERY_EVENTS,
+    "rejected_requests": source_sql.REJECTED_REQUESTS,
     "load_event_store": source_sql.LOAD_EVENT_STORE,
     "late_arrivals_by_window": stream_sql.LATE_ARRIVALS_BY_WINDOW,
 }
