@@ -134,3 +134,21 @@ def test_lookup_join_salted_path_equals_plain_join(spark):
     for bound in (0, 1000):
         got = lookup_join(rows, table, ["unique_visitor_id"], broadcast_rows=bound, top_n=2, buckets=4)
         assert sorted(map(repr, got.select(*rows.join(table, "unique_visitor_id", "left").columns).collect())) == plain
+
+
+def test_star_properties_on_given_tables(spark, data_dir):
+    from clickstar import jobs
+    from clickstar.operators.quality import check_constraints
+    from clickstar.plans import reports
+
+    root = f"{data_dir}/sf0.001"
+    tables = jobs.star_tables(spark, root)
+    n_fact = tables["events"].count()
+    assert n_fact == jobs.clean_events(spark, root).count()
+    checks = {r["check_name"]: r["violations"] for r in check_constraints(tables).collect()}
+    assert {k: v for k, v in checks.items() if k != "events_pk"} == {k: 0 for k in checks if k != "events_pk"}
+    for report in (reports.events_per_country, reports.events_by_user_type, reports.events_by_device_type):
+        assert report(tables).agg(F.sum("nevents")).first()[0] == n_fact
+    for name in ("device_details", "users", "locations", "event_date"):
+        ids = sorted(r["id"] for r in tables[name].select("id").collect())
+        assert ids == list(range(1, len(ids) + 1)), name
