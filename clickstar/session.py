@@ -40,9 +40,25 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return root.rstrip("/")
 
 
+# Scratch folders this process named; only these may be removed by :func:`remove_scratch`.
+_MADE_HERE: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/clickstar-{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/clickstar-{name}-{uuid.uuid4().hex[:12]}"
+    _MADE_HERE.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder named by :func:`scratch_path` in this process; any other path raises."""
+    if path not in _MADE_HERE:
+        raise ValueError(f"{path} was not made by this run; refusing to remove it")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    _MADE_HERE.discard(path)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,12 +66,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def materialize_at(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Like :func:`materialize`, also returning the scratch folder holding the rows."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     This cuts the lineage like a reliable checkpoint, but computes the input
     only once and stores it columnar, so later reads prune columns.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return materialize_at(df, name)[0]

@@ -234,3 +234,15 @@ def test_full_refresh_is_repeatable(spark, scratch):
     assert ("Events Per Country", "Netherlands", 1, 0) in first and ("Events Per Country", "United States", 1, 1) in first
     exported = sorted(os.listdir(Layout(root).reports))
     assert exported == ["Events_Per_Country", "Events_by_User_Type"]
+
+
+def test_only_own_scratch_folders_are_removed(spark, scratch):
+    from clickstar.session import materialize_at, remove_scratch
+
+    df, path = materialize_at(spark.range(3), "probe")
+    assert df.count() == 3
+    remove_scratch(spark, path)
+    assert not os.path.exists(path.replace("file:", ""))
+    with pytest.raises(ValueError):
+        remove_scratch(spark, scratch)
+    assert os.path.exists(scratch)
