@@ -15,6 +15,7 @@ from clickstar.plans.refresh import land_feed
 from clickstar.sources import event_store, exports, feed, json_files, stages
 from clickstar.sources.warehouse import Warehouse
 
+# Every event, envelope, feed response and request below is made up for the tests.
 T0 = dt.datetime(2025, 12, 20)
 
 
