@@ -217,7 +217,11 @@ def dim_event_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The five star tables built from the raw events, kept in memory (not stored)."""
+    """The five star tables built from the raw events, not loaded into a warehouse.
+
+    The clean events are written once under the shared checkpoint folder, since
+    all five tables are built from them.
+    """
     clean = materialize(clean_events(spark, root), "clean-stage")
     return star.build_star(clean, _countries(spark, root), _rules(spark, root))
 
