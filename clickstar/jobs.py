@@ -169,6 +169,11 @@ def visitor_profiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.visitor_profiles(clean_events(spark, root))
 
 
+def top_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten visitors with the most clean events and their share of all clean events."""
+    return reports.top_visitors(clean_events(spark, root))
+
+
 def approx_visitors_per_country(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct visitors per country after cleaning."""
     return reports.approx_visitors_per_country(clean_events(spark, root))

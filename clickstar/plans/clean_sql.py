@@ -103,3 +103,12 @@ SELECT unique_visitor_id, max(ha_user_id) AS ha_user_id, count(*)::BIGINT AS nev
        min(time) AS first_time, max(time) AS last_time, count(DISTINCT country)::BIGINT AS n_countries
 FROM clean GROUP BY unique_visitor_id
 """
+
+TOP_VISITORS = FILLED_EVENTS_CTE + """
+SELECT rank::INT AS rank, unique_visitor_id, nevents, nevents / (SELECT count(*) FROM clean)::DOUBLE AS share
+FROM (
+    SELECT unique_visitor_id, count(*)::BIGINT AS nevents,
+           row_number() OVER (ORDER BY count(*) DESC, unique_visitor_id) AS rank
+    FROM clean GROUP BY unique_visitor_id
+) WHERE rank <= 10
+"""

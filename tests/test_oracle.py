@@ -47,6 +47,7 @@ CASES = {
     "generate_windows": op_sql.GENERATE_WINDOWS,
     "conflict_audit": clean_sql.CONFLICT_AUDIT,
     "visitor_profiles": clean_sql.VISITOR_PROFILES,
+    "top_visitors": clean_sql.TOP_VISITORS,
     "dim_device": star_sql.DIM_DEVICE,
     "dim_user": star_sql.DIM_USER,
     "dim_location": star_sql.DIM_LOCATION,
