@@ -50,12 +50,17 @@ def salt_rows(
 ) -> DataFrame:
     """Add ``_salt``: a hash of ``content`` modulo ``buckets`` for hot keys, 0 otherwise.
 
-    Rows equal in ``content`` always get the same salt, so duplicates stay together
-    and a retried task assigns the same salt again.
+    Rows with a NULL key part match nothing in an equi-join, so they are spread
+    the same way instead of all landing in one task. Rows equal in ``content``
+    always get the same salt, so duplicates stay together and a retried task
+    assigns the same salt again.
     """
     flagged = df.join(F.broadcast(hot), list(keys), "left")
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
     salt = F.when(
-        F.col(HOT), F.pmod(F.xxhash64(*[F.col(c) for c in content]), F.lit(buckets))
+        F.coalesce(F.col(HOT), F.lit(False)) | null_key, F.pmod(F.xxhash64(*[F.col(c) for c in content]), F.lit(buckets))
     ).otherwise(F.lit(0)).cast("int")
     return flagged.withColumn(SALT, salt).drop(HOT)
 
@@ -117,22 +122,47 @@ def is_bounded(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def lookup_join(
+def lookup_all(
     rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
+    lookups: Sequence[tuple[DataFrame, Sequence[str]]],
     *,
     broadcast_rows: int = BROADCAST_ROWS,
     top_n: int = DEFAULT_TOP_N,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Left-join a lookup ``table`` (unique on ``keys``) onto ``rows``.
+    """Left-join several lookup tables (each unique on its keys) onto ``rows``, in order.
 
     A table proven small by a bounded count is broadcast, so the rows do not
     move. Otherwise the rows are shuffled once by key plus a salt that splits
-    the heaviest keys, and only the hot keys' table rows are replicated.
+    the heaviest keys, and only the hot keys' table rows are replicated. The
+    hot keys of every lookup are counted on the input ``rows`` (lookups never
+    change key columns), so each step reads its predecessor once and the plan
+    grows linearly with the number of lookups.
     """
-    if is_bounded(table, broadcast_rows):
-        return rows.join(F.broadcast(table), list(keys), "left")
-    spread, hot, n = spread_by_key(rows, keys, rows.columns, top_n=top_n, buckets=buckets)
-    return join_per_key(spread, table, keys, hot, n).drop(SALT)
+    buckets = buckets or default_buckets(rows)
+    steps = []
+    for table, keys in lookups:
+        small = is_bounded(table, broadcast_rows)
+        steps.append((table, list(keys), small, None if small else hot_keys(rows, keys, top_n)))
+    out = rows
+    for table, keys, small, hot in steps:
+        if small:
+            out = out.join(F.broadcast(table), keys, "left")
+            continue
+        salted = salt_rows(out, keys, hot, buckets, rows.columns)
+        spread = salted.repartition(*[F.col(k) for k in keys], F.col(SALT))
+        out = join_per_key(spread, table, keys, hot, buckets).drop(SALT)
+    return out
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    broadcast_rows: int = BROADCAST_ROWS,
+    top_n: int = DEFAULT_TOP_N,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Left-join one lookup ``table`` onto ``rows`` (see :func:`lookup_all`)."""
+    return lookup_all(rows, [(table, keys)], broadcast_rows=broadcast_rows, top_n=top_n, buckets=buckets)

@@ -4,9 +4,8 @@ Dimensions are distinct members numbered densely from 1 in natural-key order
 (binary order for text). ``event_date`` has one member per distinct
 timestamp, so it is about as large as the fact: it is never broadcast, and
 its keys come from a range-partitioned numbering rather than a global sort.
-Small dimensions (devices, locations) are broadcast by Spark's size-checked
-join selection; the user join spreads anonymous rows instead of sending every
-NULL key to one task.
+Dimensions proven small by a bounded count are broadcast; larger ones are
+joined by a shuffle that spreads hot keys and anonymous (NULL-key) rows.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from clickstar.functions.devices import device_type
 from clickstar.operators.geo import country_attributes
 from clickstar.operators.holidays import flag_holidays
 from clickstar.operators.keys import dense_keys
-from clickstar.operators.skew import lookup_join
+from clickstar.operators.skew import lookup_all, lookup_join
 
 
 def dim_device(clean: DataFrame) -> DataFrame:
@@ -77,22 +76,15 @@ def build_dimensions(clean: DataFrame, country_codes: DataFrame, holiday_rules:
 def fact_rows(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """One fact row per clean row, each attribute replaced by its dimension key.
 
-    A NULL user id, or a browser or os that is NULL, gives a NULL key. Rows
-    without a user id get a join key that cannot match (real ids are digit
-    runs), spread by a hash of the row, so they do not pile up in one task.
-    Each lookup broadcasts a dimension proven small and otherwise shuffles the
-    rows once with hot keys salted (see :func:`lookup_join`).
+    A NULL user id, or a browser or os that is NULL, gives a NULL key. Each
+    lookup broadcasts a dimension proven small and otherwise shuffles the rows
+    once, with hot keys salted and NULL keys spread (see :func:`lookup_all`).
     """
     dates = dims["event_date"].select("time", F.col("id").alias("event_date_key"))
-    users = dims["users"].select(F.col("ha_user_id").alias("_user_key"), F.col("id").alias("ha_user_key"))
+    users = dims["users"].select("ha_user_id", F.col("id").alias("ha_user_key"))
     places = dims["locations"].select("country", F.col("id").alias("location_key"))
     devices = dims["device_details"].select("browser", "os", F.col("id").alias("device_key"))
-    spread_null = F.concat(F.lit("~"), F.pmod(F.xxhash64(*[F.col(c) for c in schemas.CLEAN_COLUMNS]), F.lit(1 << 16)).cast("string"))
-    rows = clean.withColumn("_user_key", F.coalesce(F.col("ha_user_id"), spread_null))
-    rows = lookup_join(rows, places, ["country"])
-    rows = lookup_join(rows, devices, ["browser", "os"])
-    rows = lookup_join(rows, users, ["_user_key"])
-    rows = lookup_join(rows, dates, ["time"])
+    rows = lookup_all(clean, [(places, ["country"]), (devices, ["browser", "os"]), (users, ["ha_user_id"]), (dates, ["time"])])
     return rows.select(*[f.name for f in schemas.FACT.fields])
 
 
