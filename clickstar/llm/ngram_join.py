@@ -20,11 +20,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickstar.llm.components import connected_components
-from clickstar.session import materialize, read_table
+from clickstar.operators.components import connected_components
+from clickstar.session import materialize, materialize_at, read_table, remove_scratch
 
 WORDS = 4
 PERCENT = 85
@@ -72,11 +72,6 @@ def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[order], top["n"].to_numpy(np.int64)[order]
 
 
-def _least_overlap(a: Column, b: Column, percent: int) -> Column:
-    """The shared shingles that sets of these sizes need to reach the similarity."""
-    return F.ceil(F.lit(percent) * (a + b) / F.lit(100 + percent))
-
-
 def _rarest(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``id``, set size ``n``, a ``signature`` equal for equal sets, and the ``rare`` shingles to be listed."""
     frequent, counts = _frequent(docs, words)
@@ -156,27 +151,32 @@ def search_block(ids: list[int], sets: list[np.ndarray], percent: int) -> list[t
     return links
 
 
-def _links_from_short_lists(lists: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
-    """Similar pairs among documents that share short lists."""
-    a, b = (
-        lists.where("not long").select("shingle", *[F.col(c).alias(c + x) for c in ("id", "n", "listed", "n_long")])
-        for x in "ab"
-    )
-    needed = _least_overlap(F.col("na"), F.col("nb"), percent)
+def _possible_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents that meet in short lists often enough to be similar, with the overlap they need."""
+    n_long = F.sum(F.col("long").cast("long")).over(Window.partitionBy("id"))
+    listed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    lists = lists.select("shingle", "id", "n", "long", (n_long + F.col("n") - listed).alias("unseen")).where("not long")
+    a, b = (lists.select("shingle", *[F.col(c).alias(c + x) for c in ("id", "n", "unseen")]) for x in "ab")
     similar_size = (100 * F.col("na") >= percent * F.col("nb")) & (100 * F.col("nb") >= percent * F.col("na"))
-    unlisted = F.greatest(F.col("na") - F.col("listeda"), F.col("nb") - F.col("listedb"))
-    pairs = (
+    return (
         a.join(b, "shingle")
         .where((F.col("ida") < F.col("idb")) & similar_size)
-        .groupBy("ida", "idb", "na", "nb")
-        .agg(F.count(F.lit(1)).alias("seen"), F.first(F.least("n_longa", "n_longb") + unlisted).alias("more"))
-        .where(F.col("seen") + F.col("more") >= needed)
+        .groupBy("ida", "idb")
+        .agg(
+            F.count(F.lit(1)).alias("seen"),
+            F.first(F.greatest("unseena", "unseenb")).alias("unseen"),
+            F.first(F.ceil(percent * (F.col("na") + F.col("nb")) / (100 + percent))).alias("needed"),
+        )
+        .where("seen + unseen >= needed")
+        .select("ida", "idb", "needed")
     )
-    shared = F.size(F.array_intersect("sa", "sb"))
+
+
+def _similar_pairs(pairs: DataFrame, whole: DataFrame) -> DataFrame:
     return (
         pairs.join(whole.toDF("ida", "sa"), "ida")
         .join(whole.toDF("idb", "sb"), "idb")
-        .where(shared >= needed)
+        .where(F.size(F.array_intersect("sa", "sb")) >= F.col("needed"))
         .select("ida", "idb")
     )
 
@@ -221,24 +221,26 @@ def near_duplicates(
     similar to none. ``key`` is a unique integer.
     """
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    sets = materialize(_rarest(docs, words, percent), "shingles")
+    sets, sets_path = materialize_at(_rarest(docs, words, percent), "rare-shingles")
+    known = materialize(sets.drop("rare"), "documents")
     same = ["n", "signature"]
-    classes = sets.where("n > 0").groupBy(*same).agg(F.min(F.struct("id", "rare")).alias("first"))
-    classes = materialize(classes.select(*same, "first.*"), "shingle-classes")
-
-    listed = classes.select("id", "n", F.size("rare").alias("listed"), F.explode("rare").alias("shingle"))
-    lengths = materialize(listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("length")).where("length > 1"), "lists")
-    lists = listed.join(lengths, "shingle").withColumn("long", F.col("length") > SHORT_LIST)
-    lists = materialize(lists.drop("length"), "inverted-lists")
-    in_long = lists.where("long").groupBy("id").agg(F.count(F.lit(1)).alias("n_long"))
-    lists = lists.join(in_long, "id", "left").fillna(0, ["n_long"])
-    whole = materialize(_whole_sets(docs.join(lists.select("id").distinct(), "id", "left_semi"), words), "whole-sets")
-
-    links = _links_from_short_lists(lists, whole, percent).union(_links_from_long_lists(lists, whole, percent))
+    classes = materialize(known.where("n > 0").groupBy(*same).agg(F.min("id").alias("id")), "shingle-classes")
+
+    listed = sets.join(classes.select("id"), "id", "left_semi").select("id", F.explode("rare").alias("shingle"))
+    lengths = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
+    lists = listed.join(materialize(lengths, "list-lengths"), "shingle")
+    lists = lists.select("shingle", "id", (F.col("length") > SHORT_LIST).alias("long"))
+    lists = materialize(lists.join(classes.select("id", "n"), "id"), "inverted-lists")
+    remove_scratch(docs.sparkSession, sets_path)
+
+    pairs = materialize(_possible_pairs(lists, percent), "possible-pairs")
+    members = pairs.select("ida").union(pairs.select("idb")).union(lists.where("long").select("id")).toDF("id")
+    whole = materialize(_whole_sets(docs.join(members.distinct(), "id", "left_semi"), words), "whole-sets")
+    links = _similar_pairs(pairs, whole).union(_links_from_long_lists(lists, whole, percent))
     components = connected_components(materialize(links.toDF("a", "b"), "links"))
     named = classes.select(*same, "id").join(components, "id", "left")
     named = named.select(*same, F.coalesce("component", "id").alias("component"))
-    return sets.join(named, same, "left").select(
+    return known.join(named, same, "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
 
