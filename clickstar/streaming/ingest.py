@@ -2,19 +2,19 @@
 
 Envelope files (Parquet, columns ``event, properties, received_at``) arriving
 in a folder are read as a stream, flattened and typed. Rejected envelopes go
-to a quarantine sink with their reason; accepted rows are deduplicated over
-the seven typed columns and appended to a Parquet sink. Both sinks are file
-sinks with their own checkpoint, so a restart neither loses nor repeats rows.
-
-Duplicate state is bounded by a watermark on arrival time: a re-delivered
-copy arriving within ``dedup_horizon`` of the first is dropped, and state
-older than that is released. Event-time lateness does not matter: an event
-arriving days after it happened is still landed, once.
+to a quarantine sink with their reason. Of the accepted rows each micro-batch
+lands those that are not stored yet, so a copy lands once and a late row lands
+too, however long after the first or after the event it arrives. The stored rows
+serve as the memory; there is no state that has to expire. Batches write to
+folders of their own, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +41,13 @@ WINDOW_COUNTS = T.StructType([
 ])
 
 
+LANDED = T.StructType([
+    *schemas.RAW.fields,
+    T.StructField("event_date", T.DateType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Folders of one ingest: the source, the two sinks and their checkpoints."""
@@ -60,6 +67,10 @@ class StreamPaths:
     def window_counts(self) -> str:
         return f"{self.root.rstrip('/')}/window_counts"
 
+    @property
+    def counted(self) -> str:
+        return f"{self.root.rstrip('/')}/counted"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/_checkpoints/{name}"
 
@@ -72,13 +83,31 @@ def read_envelope_stream(spark: SparkSession, source: str, max_files_per_trigger
     return reader.parquet(source)
 
 
-def accepted_stream(envelopes: DataFrame, dedup_horizon: str) -> DataFrame:
-    """Typed, accepted rows, each distinct row once (copies within ``dedup_horizon`` dropped)."""
-    typed = typed_with_arrival(envelopes).where(is_accepted())
-    watermarked = typed.withColumn("_arrival", F.col("received_at").cast("timestamp")).withWatermark(
-        "_arrival", dedup_horizon
-    )
-    return watermarked.dropDuplicatesWithinWatermark(list(schemas.RAW_COLUMNS))
+def accepted_stream(envelopes: DataFrame) -> DataFrame:
+    """Typed, accepted rows as they arrive, copies included."""
+    return typed_with_arrival(envelopes).where(is_accepted()).select(*schemas.RAW_COLUMNS)
+
+
+def land_new_rows(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Store the rows of a micro-batch that ``path`` does not hold yet, and return them.
+
+    Copies count as landed however much later they arrive. Only the event days
+    of the batch are read. A replayed batch ignores what it wrote before and
+    writes the same rows in the same place.
+    """
+    spark, keys = batch.sparkSession, list(schemas.RAW_COLUMNS)
+    spark.createDataFrame([], LANDED).write.mode("ignore").partitionBy("event_date", "batch_id").parquet(path)
+    rows = batch.select(*keys).distinct().withColumn("event_date", F.to_date("time")).persist()
+    days = [row[0] for row in rows.select("event_date").distinct().collect()]
+    landed = spark.read.schema(LANDED).parquet(path)
+    landed = landed.where(F.col("event_date").isin(days) & (F.col("batch_id") != F.lit(batch_id))).alias("old")
+    same = reduce(and_, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in keys])
+    new = rows.alias("new").join(landed, same, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
+    writer = new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("event_date", "batch_id").parquet(path)
+    rows.unpersist()
+    stored = spark.read.schema(LANDED).parquet(path)
+    return stored.where(F.col("event_date").isin(days) & (F.col("batch_id") == F.lit(batch_id))).select(*keys)
 
 
 def _start(writer, trigger_once: bool, processing_time: str) -> StreamingQuery:
@@ -90,7 +119,6 @@ def start_ingest(
     spark: SparkSession,
     paths: StreamPaths,
     *,
-    dedup_horizon: str = "1 hour",
     available_now: bool = True,
     processing_time: str = "1 minute",
     max_files_per_trigger: int | None = None,
@@ -101,12 +129,10 @@ def start_ingest(
     the job can run on a schedule; otherwise it polls every ``processing_time``.
     """
     source = read_envelope_stream(spark, paths.source, max_files_per_trigger)
-    landed = accepted_stream(source, dedup_horizon).select(*schemas.RAW_COLUMNS)
     land = _start(
-        landed.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", paths.events)
-        .option("checkpointLocation", paths.checkpoint("events")),
+        accepted_stream(source)
+        .writeStream.option("checkpointLocation", paths.checkpoint("events"))
+        .foreachBatch(lambda batch, batch_id: land_new_rows(batch, batch_id, paths.events)),
         available_now,
         processing_time,
     )
@@ -129,16 +155,19 @@ def start_ingest(
     return land, quarantine
 
 
-def _write_updates(path: str):
+def _write_counts(paths: StreamPaths) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        # One folder per micro-batch, overwritten on replay, keeps the sink exactly-once.
-        rows = batch.select(
+        # One folder per micro-batch, overwritten on replay, keeps the counts exactly-once.
+        new = land_new_rows(batch, batch_id, paths.counted)
+        counts = new.groupBy(F.window("time", "5 minutes").alias("w")).agg(F.count(F.lit(1)).alias("nevents"))
+        rows = counts.select(
             F.col("w.start").cast("timestamp_ntz").alias("window_start"),
             F.col("w.end").cast("timestamp_ntz").alias("window_end"),
             "nevents",
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch_id").parquet(paths.window_counts)
 
     return write
 
@@ -147,38 +176,33 @@ def start_window_counts(
     spark: SparkSession,
     paths: StreamPaths,
     *,
-    dedup_horizon: str = "1 hour",
     available_now: bool = True,
     processing_time: str = "1 minute",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the streaming count of distinct accepted rows per five-minute event-time window.
 
-    Runs in update mode: each micro-batch emits the new totals of the windows it
-    touched, late arrivals included. The state holds one row per window, so it
-    grows with the covered period, not with the event volume.
+    Each micro-batch adds the number of rows it brings that were not counted
+    before, late arrivals included.
     """
     source = read_envelope_stream(spark, paths.source, max_files_per_trigger)
-    rows = accepted_stream(source, dedup_horizon)
-    counts = rows.groupBy(F.window("time", "5 minutes").alias("w")).agg(F.count(F.lit(1)).cast("long").alias("nevents"))
     writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint("window_counts"))
-        .foreachBatch(_write_updates(paths.window_counts))
+        accepted_stream(source)
+        .writeStream.option("checkpointLocation", paths.checkpoint("window_counts"))
+        .foreachBatch(_write_counts(paths))
     )
     return _start(writer, available_now, processing_time)
 
 
 def read_window_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Current count per window: the value from the latest micro-batch that updated it."""
+    """Current count per window: the sum over all micro-batches."""
     updates = spark.read.schema(WINDOW_COUNTS).parquet(path)
-    latest = updates.groupBy("window_start").agg(F.max_by(F.struct("window_end", "nevents"), "batch_id").alias("v"))
-    return latest.select("window_start", F.col("v.window_end").alias("window_end"), F.col("v.nevents").alias("nevents"))
+    return updates.groupBy("window_start", "window_end").agg(F.sum("nevents").alias("nevents"))
 
 
 def read_landed_events(spark: SparkSession, path: str) -> DataFrame:
     """The events the landing query has appended so far."""
-    return spark.read.schema(schemas.RAW).parquet(path)
+    return spark.read.schema(LANDED).parquet(path).select(*schemas.RAW_COLUMNS)
 
 
 __all__ = [

@@ -31,6 +31,8 @@ def _batches():
         ("view", p("2025-12-20 00:06:00", None), T0 + dt.timedelta(hours=5)),
         ("view", p("bad"), T0 + dt.timedelta(hours=5)),
         ("view", p("2025-12-20 00:07:00"), T0 + dt.timedelta(hours=5, minutes=1)),
+        ("view", p("2025-12-20 00:01:00"), T0 + dt.timedelta(hours=11)),
+        ("old file", p("2025-12-20 00:08:00"), T0 - dt.timedelta(days=2)),
     ]
     return first, second
 
@@ -54,7 +56,7 @@ def test_ingest_lands_each_distinct_row_once_across_restarts(spark, scratch):
     landed = sorted(tuple(r) for r in ingest.read_landed_events(spark, paths.events).collect())
     expected = sorted(tuple(r) for r in arrivals.first_arrivals(everything).select(*schemas.RAW_COLUMNS).collect())
     assert landed == expected
-    assert len(landed) == 4
+    assert len(landed) == 5
     reasons = sorted(r["reason"] for r in spark.read.parquet(paths.quarantine).collect())
     assert reasons == ["bad_time", "no_event", "no_properties", "no_visitor"]
 
@@ -64,10 +66,10 @@ def test_window_counts_fold_in_late_rows_once(spark, scratch):
     got = sorted(tuple(r) for r in ingest.read_window_counts(spark, paths.window_counts).collect())
     expected = sorted(tuple(r) for r in arrivals.window_counts(everything).collect())
     assert got == expected
-    assert [r[2] for r in got] == [3, 1]
+    assert [r[2] for r in got] == [3, 2]
 
 
 def test_late_arrivals_by_window(spark):
     first, second = _batches()
     late = sorted(tuple(r) for r in arrivals.late_arrivals_by_window(spark.createDataFrame(first + second, ENVELOPES)).collect())
-    assert late == [(T0, 3, 1), (T0 + dt.timedelta(minutes=5), 1, 1)]
+    assert late == [(T0, 3, 1), (T0 + dt.timedelta(minutes=5), 2, 1)]
