@@ -9,6 +9,8 @@ checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from clickstar.session import materialize, read_table, scratch_path
 from clickstar.sources import event_store, exports, feed, stages
 from clickstar.streaming import arrivals
 
+log = logging.getLogger(__name__)
+
 # Parameters of the sample filter jobs.
 SAMPLE_EVENT_NAME = "search"
 SAMPLE_RANGE = ("2025-12-24 00:00:00", "2025-12-25 00:00:00")
@@ -402,7 +406,8 @@ def load_event_store(spark: SparkSession, root: str) -> DataFrame:
         return event_store.load_event_store(_envelopes(spark, root), scratch_path(spark, "event-store")).select(
             *schemas.RAW_COLUMNS
         )
-    except quality.ConstraintViolation:
+    except quality.ConstraintViolation as refused:
+        log.warning("event store not replaced: %s", refused)
         return spark.createDataFrame([], schemas.RAW)
 
 
@@ -426,3 +431,8 @@ def query_events(spark: SparkSession, root: str) -> DataFrame:
 def late_arrivals_by_window(spark: SparkSession, root: str) -> DataFrame:
     """Per five-minute event-time window, events and those that arrived late."""
     return arrivals.late_arrivals_by_window(_envelopes(spark, root))
+
+
+def link_people(spark: SparkSession, root: str) -> DataFrame:
+    """The person behind each visitor: visitors joined by shared accounts."""
+    return identity.link_people(read_table(spark, root, "raw_events"))

@@ -20,17 +20,18 @@ def _weekday(d: Column) -> Column:
 
 
 def holiday_dates(rules: DataFrame, first_year: Column, last_year: Column) -> DataFrame:
-    """``(date, rule_name)`` for every rule and year from ``first_year`` to ``last_year``."""
+    """``(date, rule_name)`` for every rule and year from ``first_year`` to ``last_year``; dates a year lacks are left out."""
     years = rules.withColumn("year", F.explode(F.sequence(first_year, last_year)))
     years = years.where(F.col("first_year").isNull() | (F.col("year") >= F.col("first_year")))
-    fixed = F.make_date(F.col("year"), F.col("month"), F.col("day_of_month"))
+    month_start = F.make_date(F.col("year"), F.col("month"), F.lit(1))
+    exists = F.col("day_of_month") <= F.dayofmonth(F.last_day(month_start))
+    fixed = F.when(exists, F.make_date(F.col("year"), F.col("month"), F.col("day_of_month")))
     observed = (
         F.when(~F.col("observed"), fixed)
         .when(F.dayofweek(fixed) == F.lit(7), F.date_sub(fixed, 1))
         .when(F.dayofweek(fixed) == F.lit(1), F.date_add(fixed, 1))
         .otherwise(fixed)
     )
-    month_start = F.make_date(F.col("year"), F.col("month"), F.lit(1))
     first_match = F.date_add(month_start, F.pmod(F.col("weekday") - _weekday(month_start) + F.lit(7), F.lit(7)))
     nth = F.date_add(first_match, (F.col("nth") - F.lit(1)) * F.lit(7))
     month_end = F.last_day(month_start)

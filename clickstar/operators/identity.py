@@ -16,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickstar.functions.text import extract_user_id
+from clickstar.functions.users import AUTHENTICATED, user_type
+from clickstar.operators.components import connected_components
 from clickstar.operators.skew import DEFAULT_TOP_N, join_per_key, spread_by_key
 
 VISITOR = "unique_visitor_id"
@@ -231,3 +234,20 @@ __all__ = [
     "visitor_summary",
     "with_visitor_summary",
 ]
+
+
+def link_people(events: DataFrame) -> DataFrame:
+    """``unique_visitor_id`` and ``person_id``, the least visitor that shared accounts lead to.
+
+    Only accounts of authenticated users link, and they compare as exact text. A
+    visitor without one is a person of its own.
+    """
+    account = extract_user_id("ha_user_id")
+    rows = events.select("unique_visitor_id", F.when(user_type(account) == AUTHENTICATED, account).alias("account"))
+    pairs = rows.where("account is not null").distinct()
+    first = pairs.groupBy("account").agg(F.min("unique_visitor_id").alias("first"))
+    edges = pairs.join(first, "account").select(F.col("unique_visitor_id").alias("a"), F.col("first").alias("b"))
+    people = connected_components(edges)
+    visitors = rows.select("unique_visitor_id").distinct()
+    linked = visitors.join(people.withColumnRenamed("id", "unique_visitor_id"), "unique_visitor_id", "left")
+    return linked.select("unique_visitor_id", F.coalesce("component", "unique_visitor_id").alias("person_id"))

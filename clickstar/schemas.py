@@ -19,9 +19,6 @@ ENVELOPE = T.StructType([
     T.StructField("properties", PROPERTIES),
 ])
 
-# A feed response body: {"data": [envelope, ...]}.
-RESPONSE_BODY = T.StructType([T.StructField("data", T.ArrayType(ENVELOPE))])
-
 # The seven data columns of the raw stage, in stage order.
 RAW_COLUMNS = ("event", "time", "unique_visitor_id", "ha_user_id", "browser", "os", "country_code")
 RAW = T.StructType([

@@ -18,9 +18,10 @@ OK_STATUS = 200
 
 
 def is_json_object(body: Column | str) -> Column:
-    """True when the whole text is a JSON object (not an error page or cut-short text)."""
+    """True when the whole text is one JSON object (not an error page, cut short or followed by more text)."""
     c = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
+    alone = F.size(F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>")) == F.lit(1)
+    return F.coalesce(F.json_object_keys(c).isNotNull() & alone, F.lit(False))
 
 
 def usable(feed: DataFrame) -> Column:
@@ -33,14 +34,17 @@ def extract_windows(feed: DataFrame) -> DataFrame:
 
     Columns: fetch_id, source, window_start, window_end, event and the six
     properties as text. A body without ``data`` or with an empty array gives no rows.
+    Each element is parsed on its own: one that is no envelope gives a row of
+    nulls and leaves its neighbours alone.
     """
+    element = F.explode(F.from_json("body", "data array<string>").getField("data"))
     parsed = feed.where(usable(feed)).select(
         "fetch_id",
         "source",
         F.col("window_start").cast("timestamp_ntz").alias("window_start"),
         F.col("window_end").cast("timestamp_ntz").alias("window_end"),
-        F.explode(F.from_json("body", schemas.RESPONSE_BODY).getField("data")).alias("e"),
-    )
+        element.alias("e"),
+    ).withColumn("e", F.from_json("e", schemas.ENVELOPE))
     return parsed.select(
         "fetch_id",
         "source",
