@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = 1 << 18
-_MIN_SEEN = 15  # rarer features would only let the classifier learn its sample by heart
+_MIN_SEEN = 40  # rarer features would only let the classifier learn its sample by heart
 _STEPS = 60
 _WORDS = re.compile(r"[^\W\d_]+")
 _UPPER, _DIGIT, _MARK = re.compile(r"[A-ZÀ-ÖØ-Þ]"), re.compile(r"[0-9]"), re.compile(r"[^\w\s.,;:?!'\"()-]")
@@ -72,7 +72,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, classes: int) -> np.ndarray:
     starts = np.cumsum(lengths) - lengths
     flat = np.concatenate([x for r in rows for x in ([0], r)]).astype(np.int64)
     owner = np.repeat(np.arange(len(rows)), lengths)
-    often = np.bincount(flat, minlength=FEATURES) >= min(_MIN_SEEN, 1 + len(rows) // 20)
+    often = np.bincount(flat, minlength=FEATURES) >= min(_MIN_SEEN, 2 + len(rows) // 50)
     often[0] = True
     kept = often[flat]
     flat, owner = flat[kept], owner[kept]
@@ -82,7 +82,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, classes: int) -> np.ndarray:
     weights, seen = np.zeros((len(used), classes)), np.full((len(used), classes), 1e-6)
     for _ in range(_STEPS):
         error = softmax(np.add.reduceat(weights[flat], starts)) - truth
-        slope = np.stack([np.bincount(flat, error[owner, c], len(used)) for c in range(classes)], 1) + 0.02 * weights
+        slope = np.stack([np.bincount(flat, error[owner, c], len(used)) for c in range(classes)], 1) + weights
         seen += slope**2
         weights -= 0.3 * slope / np.sqrt(seen)
     out = np.zeros((FEATURES, classes), np.float32)

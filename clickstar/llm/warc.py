@@ -23,7 +23,8 @@ from clickstar.session import read_table, scratch_path
 END = "\r\n\r\n"
 RECORDS_PER_FILE = 4096  # keeps one archive small enough to be read by one task
 GZIP = b"\x1f\x8b\x08"
-_START = re.compile(rb"WARC/1\.[01]\r\n|" + re.escape(GZIP))
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+_START = re.compile(_VERSION.pattern + b"|" + re.escape(GZIP))
 
 RECORD_SCHEMA = (
     "file string, start long, end long, problem string, record_type string, record_id string, refers_to string, "
@@ -116,6 +117,8 @@ def _record(data: bytes, start: int, file: str) -> tuple[dict, int]:
     head_end = data.find(b"\r\n\r\n", start)
     if not data.startswith((b"WARC/1.0\r\n", b"WARC/1.1\r\n"), start) or head_end < 0:
         raise ValueError("no record header")
+    if _VERSION.search(data, start + 1, head_end):
+        raise ValueError("record header is cut short")
     lines = data[start:head_end].decode("utf-8", "replace").split("\r\n")[1:]
     head = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     length = head.get("content-length", "")
