@@ -32,6 +32,7 @@ SHORT_LIST = 64
 BLOCK_ROWS = 1024
 # Frequent shingles are put last in each set. Which of them are known only changes the speed, never a result.
 FREQUENT_SHINGLES = 500_000
+FILTER_BITS = 1 << 23
 _SEEN_TOGETHER = 3
 _ROWS_AT_ONCE = 1000
 _MIX = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
@@ -101,15 +102,36 @@ def _rarest(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInPandas(describe, "id long, n long, signature binary, rare array<long>")
 
 
-def _whole_sets(docs: DataFrame, words: int) -> DataFrame:
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A bit map of ``FILTER_BITS`` bits in which the hash of each ``id`` is set."""
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    words = ids.select((place / 64).cast("int").alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit"))
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    for word, value in words.collect():
+        bits[word] = value
+    return bits
+
+
+def _whole_sets(docs: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """``id`` and ``shingles`` of the ``members``, and of a few others whose ids hash alike.
+
+    The bit map has a fixed size, so the texts need not be shuffled to be joined
+    with the members. Rows that it lets through in vain only cost time.
+    """
+    bits = _id_filter(members)
+
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), _ROWS_AT_ONCE):
-                part = batch.iloc[at : at + _ROWS_AT_ONCE]
+            place = batch["place"].to_numpy()
+            wanted = batch[(bits[place // 64] >> (place % 64)) & 1 == 1]
+            for at in range(0, len(wanted), _ROWS_AT_ONCE):
+                part = wanted.iloc[at : at + _ROWS_AT_ONCE]
                 found = [shingle_set(t, words).view(np.int64) for t in part["text"]]
                 yield pd.DataFrame({"id": part["id"], "shingles": found})
 
-    return docs.mapInPandas(sets, "id long, shingles array<long>")
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).alias("place")
+    return docs.select("id", "text", place).mapInPandas(sets, "id long, shingles array<long>")
 
 
 def search_block(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -221,21 +243,24 @@ def near_duplicates(
     similar to none. ``key`` is a unique integer.
     """
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    spark, same = docs.sparkSession, ["n", "signature"]
     sets, sets_path = materialize_at(_rarest(docs, words, percent), "rare-shingles")
     known = materialize(sets.drop("rare"), "documents")
-    same = ["n", "signature"]
-    classes = materialize(known.where("n > 0").groupBy(*same).agg(F.min("id").alias("id")), "shingle-classes")
+    first = F.min(F.struct("id", "rare")).alias("first")
+    rare, rare_path = materialize_at(sets.where("n > 0").groupBy(*same).agg(first).select(*same, "first.*"), "classes")
+    remove_scratch(spark, sets_path)
+    classes = materialize(rare.drop("rare"), "shingle-classes")
 
-    listed = sets.join(classes.select("id"), "id", "left_semi").select("id", F.explode("rare").alias("shingle"))
+    listed = rare.select("id", F.explode("rare").alias("shingle"))
     lengths = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
     lists = listed.join(materialize(lengths, "list-lengths"), "shingle")
     lists = lists.select("shingle", "id", (F.col("length") > SHORT_LIST).alias("long"))
     lists = materialize(lists.join(classes.select("id", "n"), "id"), "inverted-lists")
-    remove_scratch(docs.sparkSession, sets_path)
+    remove_scratch(spark, rare_path)
 
     pairs = materialize(_possible_pairs(lists, percent), "possible-pairs")
     members = pairs.select("ida").union(pairs.select("idb")).union(lists.where("long").select("id")).toDF("id")
-    whole = materialize(_whole_sets(docs.join(members.distinct(), "id", "left_semi"), words), "whole-sets")
+    whole = materialize(_whole_sets(docs, members, words), "whole-sets")
     links = _similar_pairs(pairs, whole).union(_links_from_long_lists(lists, whole, percent))
     components = connected_components(materialize(links.toDF("a", "b"), "links"))
     named = classes.select(*same, "id").join(components, "id", "left")
