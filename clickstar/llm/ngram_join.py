@@ -35,6 +35,7 @@ FREQUENT_SHINGLES = 500_000
 FILTER_BITS = 1 << 23
 _SEEN_TOGETHER = 3
 _ROWS_AT_ONCE = 1000
+_ROWS_COUNTED = 4000  # documents among which frequent shingles are looked for
 _MIX = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
 
 
@@ -60,8 +61,8 @@ def _frequent(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), _ROWS_AT_ONCE):
-                sets = [shingle_set(t, words) for t in batch["text"].iloc[at : at + _ROWS_AT_ONCE]]
+            for at in range(0, len(batch), _ROWS_COUNTED):
+                sets = [shingle_set(t, words) for t in batch["text"].iloc[at : at + _ROWS_COUNTED]]
                 shingles, n = np.unique(np.concatenate(sets), return_counts=True)
                 often = n >= _SEEN_TOGETHER
                 yield pd.DataFrame({"shingle": shingles[often].view(np.int64), "n": n[often]})
