@@ -205,59 +205,60 @@ def flag_holidays(spark: SparkSession, root: str) -> DataFrame:
 # --- star schema and reports ------------------------------------------------------------
 
 
+def _stored_clean(spark: SparkSession, root: str) -> DataFrame:
+    """The clean events, written once for the several passes that build a dimension or the fact."""
+    return materialize(clean_events(spark, root), "clean-stage")
+
+
 def dim_device(spark: SparkSession, root: str) -> DataFrame:
     """The device dimension of the clean events."""
-    return star.dim_device(clean_events(spark, root))
+    return star.dim_device(_stored_clean(spark, root))
 
 
 def dim_user(spark: SparkSession, root: str) -> DataFrame:
     """The user dimension of the clean events."""
-    return star.dim_user(clean_events(spark, root))
+    return star.dim_user(_stored_clean(spark, root))
 
 
 def dim_location(spark: SparkSession, root: str) -> DataFrame:
     """The location dimension of the clean events."""
-    return star.dim_location(clean_events(spark, root), _countries(spark, root))
+    return star.dim_location(_stored_clean(spark, root), _countries(spark, root))
 
 
 def dim_event_date(spark: SparkSession, root: str) -> DataFrame:
     """The calendar dimension of the clean events."""
-    return star.dim_event_date(clean_events(spark, root), _rules(spark, root))
-
+    return star.dim_event_date(_stored_clean(spark, root), _rules(spark, root))
 
-def star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The five star tables built from the raw events, not loaded into a warehouse.
 
-    The clean events are written once under the shared checkpoint folder, since
-    all five tables are built from them.
-    """
-    clean = materialize(clean_events(spark, root), "clean-stage")
-    return star.build_star(clean, _countries(spark, root), _rules(spark, root))
+def star_tables(spark: SparkSession, root: str, *dimensions: str) -> dict[str, DataFrame]:
+    """The fact table and the named dimensions (all, if none is named), not loaded into a warehouse."""
+    tables = _stored_clean(spark, root), _countries(spark, root), _rules(spark, root)
+    return star.build_star(*tables, dimensions or tuple(star.LOOKUPS))
 
 
 def events_per_country(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows per country."""
-    return reports.events_per_country(star_tables(spark, root))
+    return reports.events_per_country(star_tables(spark, root, "locations"))
 
 
 def events_by_user_type(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows by authenticated versus unauthenticated user."""
-    return reports.events_by_user_type(star_tables(spark, root))
+    return reports.events_by_user_type(star_tables(spark, root, "users"))
 
 
 def events_by_device_type(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows by device type."""
-    return reports.events_by_device_type(star_tables(spark, root))
+    return reports.events_by_device_type(star_tables(spark, root, "device_details"))
 
 
 def events_by_continent(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows and distinct visitors per continent."""
-    return reports.events_by_continent(star_tables(spark, root))
+    return reports.events_by_continent(star_tables(spark, root, "locations"))
 
 
 def events_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows, visitors and users per calendar day."""
-    return reports.events_per_day(star_tables(spark, root))
+    return reports.events_per_day(star_tables(spark, root, "event_date", "users"))
 
 
 def denormalize_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -272,7 +273,7 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 def build_report(spark: SparkSession, root: str) -> DataFrame:
     """The two sample reports with their row numbers."""
-    return reports.build_report(star_tables(spark, root))
+    return reports.build_report(star_tables(spark, root, "locations", "users"))
 
 
 # --- fetch windows ----------------------------------------------------------------------

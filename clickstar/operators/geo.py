@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.operators.skew import lookup_join
 
 # Label for a country code that is NULL or matches no country.
 UNKNOWN = "Unknown"
@@ -49,7 +48,7 @@ def normalize_country(
     if on_unknown not in ("label", "raise"):
         raise ValueError("on_unknown must be 'label' or 'raise'")
     aliases = country_aliases(country_codes).select(F.col("alias").alias("_alias"), F.col("country").alias("_country"))
-    joined = lookup_join(df.withColumn("_alias", F.lower(F.col(source))), aliases, ["_alias"])
+    joined = df.withColumn("_alias", F.lower(F.col(source))).join(aliases, "_alias", "left")
     if on_unknown == "label":
         value = F.coalesce(F.col("_country"), F.lit(UNKNOWN))
     else:

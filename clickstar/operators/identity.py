@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from clickstar.functions.text import extract_user_id
 from clickstar.functions.users import AUTHENTICATED, user_type
 from clickstar.operators.components import connected_components
-from clickstar.operators.skew import DEFAULT_TOP_N, join_per_key, spread_by_key
+from clickstar.operators.skew import join_per_key, spread_by_key
 
 VISITOR = "unique_visitor_id"
 USER = "ha_user_id"
@@ -86,7 +86,6 @@ def with_visitor_summary(
     row_level=None,
     *,
     user: str = USER,
-    top_n: int = DEFAULT_TOP_N,
     buckets: int | None = None,
 ) -> DataFrame:
     """Rows joined with their visitor's summary, with one shuffle of the rows.
@@ -99,12 +98,12 @@ def with_visitor_summary(
     only per-visitor partial results move) and joined back without moving the
     rows again.
     """
-    spread, hot, n = spread_by_key(rows, [VISITOR], content, top_n=top_n, buckets=buckets)
+    spread, hot = spread_by_key(rows, [VISITOR], content, buckets=buckets)
     if prepare is not None:
         spread = prepare(spread)
     summary_input = row_level(rows) if row_level is not None else rows
     summary = visitor_summary(summary_input, user)
-    return join_per_key(spread, summary, [VISITOR], hot, n)
+    return join_per_key(spread, summary, [VISITOR], hot)
 
 
 def fill_device_column(col: str) -> Column:
@@ -168,47 +167,13 @@ def latest_user_per_visitor(filled: DataFrame, user: str = USER) -> DataFrame:
     return per.where(F.col("_lo") < F.col("_hi")).select(VISITOR, F.col("latest.id").alias(user))
 
 
-def resolve_conflicts(filled: DataFrame, user: str = USER, **spread) -> DataFrame:
-    """Delete rows whose id differs from their conflicted visitor's latest id.
-
-    Rows without an id and visitors with a single id stay; visitors that share
-    an id are never linked.
-    """
-    cols = filled.columns
-    joined = with_visitor_summary(filled, cols, user=user, **spread)
-    return joined.where(keep_consistent(user)).select(*cols)
-
-
-def stale_pair_rows(filled: DataFrame, user: str = USER, **spread) -> DataFrame:
-    """The rows :func:`resolve_conflicts` deletes, every one of them, repeats kept."""
-    cols = filled.columns
-    joined = with_visitor_summary(filled, cols, user=user, **spread)
-    return joined.where(~keep_consistent(user)).select(*cols)
-
-
-def conflict_audit(filled: DataFrame, user: str = USER, **spread) -> DataFrame:
-    """One row: conflicted visitors, their identified rows, and the rows deleted."""
-    joined = with_visitor_summary(filled, filled.columns, user=user, **spread)
-    conflicted = _conflicted() & F.col(user).isNotNull()
-    per_visitor = joined.groupBy(VISITOR).agg(
-        F.max(_conflicted().cast("int")).alias("c"),
-        F.count_if(conflicted).alias("rows"),
-        F.count_if(~keep_consistent(user)).alias("deleted"),
-    )
-    return per_visitor.agg(
-        F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("conflicted_visitors"),
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("conflicted_rows"),
-        F.coalesce(F.sum("deleted"), F.lit(0)).cast("long").alias("deleted_rows"),
-    )
-
-
-def rank_visitor_events(rows: DataFrame, bucket: str = "hour") -> DataFrame:
+def rank_visitor_events(rows: DataFrame, bucket: str = "second") -> DataFrame:
     """``rank``: 1 plus the visitor's rows with a strictly greater ``(time, event)``.
 
     Rows equal in visitor, time and event share a rank. The rank is computed
     within time buckets of one visitor (so a hot visitor spreads over many
     tasks), then offset by the row count of the visitor's later buckets.
-    ``bucket`` is a ``date_trunc`` unit such as 'day', 'hour' or 'minute'.
+    ``bucket`` is a ``date_trunc`` unit such as 'hour', 'minute' or 'second'.
     """
     tagged = rows.withColumn("_bucket", F.date_trunc(bucket, F.col("time")).cast("timestamp_ntz"))
     within = Window.partitionBy(VISITOR, "_bucket").orderBy(F.desc("time"), F.desc("event"))
@@ -220,22 +185,6 @@ def rank_visitor_events(rows: DataFrame, bucket: str = "hour") -> DataFrame:
     return ranked.select(*rows.columns, (F.col("_local") + F.col("_offset")).cast("int").alias("rank"))
 
 
-__all__ = [
-    "backfill_device",
-    "backfill_user_id",
-    "conflict_audit",
-    "conflicting_visitors",
-    "first_known_device",
-    "first_known_user",
-    "latest_user_per_visitor",
-    "rank_visitor_events",
-    "resolve_conflicts",
-    "stale_pair_rows",
-    "visitor_summary",
-    "with_visitor_summary",
-]
-
-
 def link_people(events: DataFrame) -> DataFrame:
     """``unique_visitor_id`` and ``person_id``, the least visitor that shared accounts lead to.
 

@@ -4,46 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.operators.skew import default_buckets
 from clickstar.session import materialize
 
-# Up to this many rows, a dimension is numbered by one sorted window task.
-SMALL_DIMENSION_ROWS = 500_000
+# monotonically_increasing_id holds the partition above this many bits and the row's position below.
+_POSITION_BITS = 33
 
 
-def dense_keys(
-    df: DataFrame,
-    order: Sequence[str],
-    key: str = "id",
-    partitions: int | None = None,
-    small_rows: int = SMALL_DIMENSION_ROWS,
-) -> DataFrame:
+def dense_keys(df: DataFrame, order: Sequence[str], key: str = "id", partitions: int | None = None) -> DataFrame:
     """Number the rows of ``df`` 1, 2, 3, ... in ascending ``order`` (binary order for text).
 
-    A bounded check first counts at most ``small_rows + 1`` rows; a dimension
-    within that bound (devices, locations, most user tables) is numbered by a
-    single window task, which is proven small.
-
-    Larger inputs are range-partitioned and sorted within partitions, and each
-    row records its partition and position. The tagged rows are written once
-    under the shared checkpoint folder, so the per-partition counts and the
-    numbering read the same layout even if tasks are retried. The counts (one
-    row per partition) give running offsets, which are broadcast back.
-    ``order`` must identify rows uniquely for the result to be fixed.
+    The rows are range-partitioned, sorted within partitions and written once
+    under the shared checkpoint folder with their positions, so the counts and
+    the numbering read the same layout even if tasks are retried. The driver
+    receives one count per partition and turns these into offsets. ``order``
+    must identify rows uniquely for the result to be fixed.
     """
     cols = [F.asc_nulls_first(c) for c in order]
-    if small_rows and df.limit(small_rows + 1).count() <= small_rows:
-        return df.withColumn(key, F.row_number().over(Window.orderBy(*cols)).cast("long"))
-    n = partitions or default_buckets(df)
-    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    tagged = ranged.withColumns({"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    tagged = ranged.sortWithinPartitions(*cols).withColumn("_pos", F.monotonically_increasing_id())
     tagged = materialize(tagged, "dense-keys")
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = tagged.join(F.broadcast(offsets.select("_part", "_first", "_offset")), "_part")
-    ident = (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("long")
-    return numbered.withColumn(key, ident).drop("_part", "_pos", "_first", "_offset")
+    part = F.shiftright("_pos", _POSITION_BITS).cast("int")
+    counts = dict(map(tuple, tagged.groupBy(part).count().collect()))
+    sizes = [counts.get(i, 0) for i in range(max(counts, default=0) + 1)]
+    offsets = np.cumsum([0, *sizes[:-1]], dtype=np.int64)
+    position = F.col("_pos").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    return tagged.withColumn(key, F.get(F.lit(offsets), part) + position + 1).drop("_pos")

@@ -2,27 +2,26 @@
 
 Visitor activity is skewed: one bot visitor may hold a third of all events. An
 operator that needs all rows of a key in one place would then give one task a
-third of the data. Instead, the heaviest keys are found with a pre-aggregated
-count, their rows are spread over ``buckets`` tasks by a hash of the row
-content, and the per-key attributes those rows need are replicated once per
-bucket. The hot-key table is capped at ``top_n`` rows, so broadcasting it is
-safe at any data size.
+third of the data. Instead, every key with more rows than an even share of one
+partition is split: its rows are spread by a hash of the row content over as
+many tasks as its size calls for, and the per-key attributes those rows need
+are copied once per task. There are always fewer such keys than partitions, so
+broadcasting them is safe at any data size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
-HOT = "_hot"
-DEFAULT_TOP_N = 32
+BUCKETS = "_buckets"
 
 
 def default_buckets(df: DataFrame) -> int:
-    """Spread a hot key over as many buckets as a shuffle has partitions."""
+    """The partitions of a shuffle."""
     value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
     try:
         return max(1, int(value))
@@ -30,46 +29,29 @@ def default_buckets(df: DataFrame) -> int:
         return 200
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], top_n: int = DEFAULT_TOP_N) -> DataFrame:
-    """The ``top_n`` keys with the most rows (counted map-side first), flagged ``_hot``.
+def hot_keys(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Keys holding more than one ``buckets``-th of the rows, and the ``_buckets`` to split each into.
 
-    At most ``top_n`` rows, whatever the input size.
+    Fewer than ``buckets`` rows, whatever the input size; rows are counted map-side first.
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.orderBy(F.desc("_n"), *[F.asc_nulls_first(k) for k in keys]).limit(top_n).select(
-        *keys, F.lit(True).alias(HOT)
-    )
+    shares = F.col("_n") * buckets / counts.select(F.sum("_n")).scalar()
+    return counts.select(*keys, F.ceil(shares).cast("int").alias(BUCKETS)).where(F.col(BUCKETS) > 1)
 
 
-def salt_rows(
-    df: DataFrame,
-    keys: Sequence[str],
-    hot: DataFrame,
-    buckets: int,
-    content: Sequence[str],
-) -> DataFrame:
-    """Add ``_salt``: a hash of ``content`` modulo ``buckets`` for hot keys, 0 otherwise.
+def salt_rows(df: DataFrame, keys: Sequence[str], hot: DataFrame, buckets: int, content: Sequence[str]) -> DataFrame:
+    """Add ``_salt``: a hash of ``content`` modulo the key's buckets, 0 for ordinary keys.
 
     Rows with a NULL key part match nothing in an equi-join, so they are spread
-    the same way instead of all landing in one task. Rows equal in ``content``
-    always get the same salt, so duplicates stay together and a retried task
-    assigns the same salt again.
+    over all ``buckets``. Rows equal in ``content`` always get the same salt, so
+    duplicates stay together and a retried task assigns the same salt again.
     """
-    flagged = df.join(F.broadcast(hot), list(keys), "left")
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
-    salt = F.when(
-        F.coalesce(F.col(HOT), F.lit(False)) | null_key, F.pmod(F.xxhash64(*[F.col(c) for c in content]), F.lit(buckets))
-    ).otherwise(F.lit(0)).cast("int")
-    return flagged.withColumn(SALT, salt).drop(HOT)
-
-
-def replicate_hot(per_key: DataFrame, keys: Sequence[str], hot: DataFrame, buckets: int) -> DataFrame:
-    """Copy each hot key's row once per salt bucket; other keys get salt 0."""
-    flagged = per_key.join(F.broadcast(hot), list(keys), "left")
-    salts: Column = F.when(F.col(HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    return flagged.withColumn(SALT, F.explode(salts)).drop(HOT)
+    split = F.when(null_key, F.lit(buckets)).otherwise(F.coalesce(F.col(BUCKETS), F.lit(1)))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in content]), split).cast("int")
+    return df.join(F.broadcast(hot), list(keys), "left").withColumn(SALT, salt).drop(BUCKETS)
 
 
 def spread_by_key(
@@ -77,92 +59,32 @@ def spread_by_key(
     keys: Sequence[str],
     content: Sequence[str],
     *,
-    top_n: int = DEFAULT_TOP_N,
     buckets: int | None = None,
     partitions: int | None = None,
-) -> tuple[DataFrame, DataFrame, int]:
+) -> tuple[DataFrame, DataFrame]:
     """Hash-partition ``df`` by ``keys`` plus a salt that splits the hot keys.
 
-    Returns the partitioned frame (with ``_salt``), the hot-key table and the
-    bucket count, for :func:`join_per_key`. ``partitions`` fixes the partition
-    count; by default adaptive execution sizes it.
+    Returns the partitioned frame (with ``_salt``) and the hot-key table, for
+    :func:`join_per_key`. ``partitions`` fixes the partition count; by default
+    adaptive execution sizes it.
     """
     buckets = buckets or default_buckets(df)
-    hot = hot_keys(df, keys, top_n)
+    hot = hot_keys(df, keys, buckets)
     salted = salt_rows(df, keys, hot, buckets, content)
     cols = [*[F.col(k) for k in keys], F.col(SALT)]
     spread = salted.repartition(partitions, *cols) if partitions else salted.repartition(*cols)
-    return spread, hot, buckets
+    return spread, hot
 
 
 def join_per_key(
-    spread: DataFrame,
-    per_key: DataFrame,
-    keys: Sequence[str],
-    hot: DataFrame,
-    buckets: int,
-    how: str = "left",
+    spread: DataFrame, per_key: DataFrame, keys: Sequence[str], hot: DataFrame, how: str = "left"
 ) -> DataFrame:
     """Join ``per_key`` rows onto rows partitioned by :func:`spread_by_key`.
 
-    Each hot key's ``per_key`` rows are copied once per salt bucket, so every
-    salted slice of a hot key meets all of them. The row side keeps its
-    partitioning; only the ``per_key`` side is shuffled.
+    Each hot key's ``per_key`` rows are copied once per bucket of the key, so
+    every salted slice meets all of them. The row side keeps its partitioning;
+    only the ``per_key`` side is shuffled.
     """
-    replicated = replicate_hot(per_key, keys, hot, buckets)
-    return spread.join(replicated, [*keys, SALT], how)
-
-
-# A lookup table proven to hold at most this many rows is broadcast.
-BROADCAST_ROWS = 200_000
-
-
-def is_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_all(
-    rows: DataFrame,
-    lookups: Sequence[tuple[DataFrame, Sequence[str]]],
-    *,
-    broadcast_rows: int = BROADCAST_ROWS,
-    top_n: int = DEFAULT_TOP_N,
-    buckets: int | None = None,
-) -> DataFrame:
-    """Left-join several lookup tables (each unique on its keys) onto ``rows``, in order.
-
-    A table proven small by a bounded count is broadcast, so the rows do not
-    move. Otherwise the rows are shuffled once by key plus a salt that splits
-    the heaviest keys, and only the hot keys' table rows are replicated. The
-    hot keys of every lookup are counted on the input ``rows`` (lookups never
-    change key columns), so each step reads its predecessor once and the plan
-    grows linearly with the number of lookups.
-    """
-    buckets = buckets or default_buckets(rows)
-    steps = []
-    for table, keys in lookups:
-        small = is_bounded(table, broadcast_rows)
-        steps.append((table, list(keys), small, None if small else hot_keys(rows, keys, top_n)))
-    out = rows
-    for table, keys, small, hot in steps:
-        if small:
-            out = out.join(F.broadcast(table), keys, "left")
-            continue
-        salted = salt_rows(out, keys, hot, buckets, rows.columns)
-        spread = salted.repartition(*[F.col(k) for k in keys], F.col(SALT))
-        out = join_per_key(spread, table, keys, hot, buckets).drop(SALT)
-    return out
-
-
-def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    *,
-    broadcast_rows: int = BROADCAST_ROWS,
-    top_n: int = DEFAULT_TOP_N,
-    buckets: int | None = None,
-) -> DataFrame:
-    """Left-join one lookup ``table`` onto ``rows`` (see :func:`lookup_all`)."""
-    return lookup_all(rows, [(table, keys)], broadcast_rows=broadcast_rows, top_n=top_n, buckets=buckets)
+    salts = F.sequence(F.lit(0), F.coalesce(F.col(BUCKETS), F.lit(1)) - 1)
+    copied = per_key.join(F.broadcast(hot), list(keys), "left").withColumn(SALT, F.explode(salts)).drop(BUCKETS)
+    return spread.join(copied, [*keys, SALT], how)

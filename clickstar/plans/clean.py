@@ -55,7 +55,6 @@ def filled_events(
     country_codes: DataFrame,
     *,
     on_unknown: str = "label",
-    top_n: int | None = None,
     buckets: int | None = None,
 ) -> DataFrame:
     """Steps 1 to 6: the clean columns plus the visitor's conflict facts.
@@ -65,10 +64,7 @@ def filled_events(
     wins a conflict), so step 7 and the conflict reports are simple filters.
     """
     rows = blank_to_null(raw.select(*schemas.RAW_COLUMNS))
-    spread = {"buckets": buckets}
-    if top_n is not None:
-        spread["top_n"] = top_n
-    joined = with_visitor_summary(rows, list(schemas.RAW_COLUMNS), _dedup_and_extract, _extract, **spread)
+    joined = with_visitor_summary(rows, list(schemas.RAW_COLUMNS), _dedup_and_extract, _extract, buckets=buckets)
     filled = joined.select(
         "event",
         "time",

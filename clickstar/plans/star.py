@@ -2,14 +2,16 @@
 
 Dimensions are distinct members numbered densely from 1 in natural-key order
 (binary order for text). ``event_date`` has one member per distinct
-timestamp, so it is about as large as the fact: it is never broadcast, and
-its keys come from a range-partitioned numbering rather than a global sort.
-Dimensions proven small by a bounded count are broadcast; larger ones are
-joined by a shuffle that spreads hot keys and anonymous (NULL-key) rows.
+timestamp, so it is about as large as the fact; keys come from a
+range-partitioned numbering rather than a global sort. Dimensions are stored
+before the fact is joined to them, so Spark knows their bytes: it broadcasts
+the small ones and splits skewed partitions of the others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,6 @@ from clickstar.functions.devices import device_type
 from clickstar.operators.geo import country_attributes
 from clickstar.operators.holidays import flag_holidays
 from clickstar.operators.keys import dense_keys
-from clickstar.operators.skew import lookup_all, lookup_join
 
 
 def dim_device(clean: DataFrame) -> DataFrame:
@@ -58,37 +59,42 @@ def dim_event_date(clean: DataFrame, holiday_rules: DataFrame) -> DataFrame:
     """One member per distinct timestamp, with calendar parts and the holiday flag."""
     times = calendar_attributes(clean.select("time").distinct())
     days = flag_holidays(times.select("date").distinct(), holiday_rules).select("date", "is_holiday")
-    flagged = lookup_join(times, days, ["date"])
+    flagged = times.join(days, "date", "left")
     keyed = dense_keys(flagged, ["time"])
     return keyed.select(*[f.name for f in schemas.EVENT_DATE.fields])
 
 
-def build_dimensions(clean: DataFrame, country_codes: DataFrame, holiday_rules: DataFrame) -> dict[str, DataFrame]:
-    """The four dimensions of ``clean``, keyed."""
-    return {
-        "device_details": dim_device(clean),
-        "users": dim_user(clean),
-        "locations": dim_location(clean, country_codes),
-        "event_date": dim_event_date(clean, holiday_rules),
-    }
+# Per dimension: the clean columns that name a member, and the fact's key column.
+LOOKUPS = {
+    "locations": (["country"], "location_key"),
+    "device_details": (["browser", "os"], "device_key"),
+    "users": (["ha_user_id"], "ha_user_key"),
+    "event_date": (["time"], "event_date_key"),
+}
 
 
 def fact_rows(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """One fact row per clean row, each attribute replaced by its dimension key.
 
-    A NULL user id, or a browser or os that is NULL, gives a NULL key. Each
-    lookup broadcasts a dimension proven small and otherwise shuffles the rows
-    once, with hot keys salted and NULL keys spread (see :func:`lookup_all`).
+    A NULL user id, or a browser or os that is NULL, gives a NULL key. The keys
+    of dimensions that ``dims`` lacks are left out.
     """
-    dates = dims["event_date"].select("time", F.col("id").alias("event_date_key"))
-    users = dims["users"].select("ha_user_id", F.col("id").alias("ha_user_key"))
-    places = dims["locations"].select("country", F.col("id").alias("location_key"))
-    devices = dims["device_details"].select("browser", "os", F.col("id").alias("device_key"))
-    rows = lookup_all(clean, [(places, ["country"]), (devices, ["browser", "os"]), (users, ["ha_user_id"]), (dates, ["time"])])
-    return rows.select(*[f.name for f in schemas.FACT.fields])
-
-
-def build_star(clean: DataFrame, country_codes: DataFrame, holiday_rules: DataFrame) -> dict[str, DataFrame]:
-    """All five star tables: ``events`` plus the four dimensions."""
-    dims = build_dimensions(clean, country_codes, holiday_rules)
+    rows = clean
+    for name, dim in dims.items():
+        members, key = LOOKUPS[name]
+        rows = rows.join(dim.select(*members, F.col("id").alias(key)), members, "left")
+    return rows.select(*[f.name for f in schemas.FACT.fields if f.name in rows.columns])
+
+
+def build_star(
+    clean: DataFrame, country_codes: DataFrame, holiday_rules: DataFrame, dimensions: Collection[str] = tuple(LOOKUPS)
+) -> dict[str, DataFrame]:
+    """The star tables: ``events`` plus the named ``dimensions``, by default all four."""
+    build = {
+        "locations": lambda: dim_location(clean, country_codes),
+        "device_details": lambda: dim_device(clean),
+        "users": lambda: dim_user(clean),
+        "event_date": lambda: dim_event_date(clean, holiday_rules),
+    }
+    dims = {name: build[name]() for name in dimensions}
     return {"events": fact_rows(clean, dims), **dims}

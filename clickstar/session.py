@@ -40,24 +40,34 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return root.rstrip("/")
 
 
-# Scratch folders this process named; only these may be removed by :func:`remove_scratch`.
+# Folders this process made under names of its own; only these may be removed by :func:`remove_scratch`.
 _MADE_HERE: set[str] = set()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     path = f"{checkpoint_root(spark)}/clickstar-{name}-{uuid.uuid4().hex[:12]}"
-    _MADE_HERE.add(path)
+    claim_path(path)
     return path
 
 
+def claim_path(path: str) -> None:
+    """Note that this process makes the folder ``path``, whose name is fresh and unique."""
+    _MADE_HERE.add(path)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in its terms."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def remove_scratch(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder named by :func:`scratch_path` in this process; any other path raises."""
+    """Delete a folder that this process made; any other path raises."""
     if path not in _MADE_HERE:
         raise ValueError(f"{path} was not made by this run; refusing to remove it")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    files, hpath = hadoop_path(spark, path)
+    files.delete(hpath, True)
     _MADE_HERE.discard(path)
 
 

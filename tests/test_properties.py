@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickstar import schemas
 from clickstar.operators import identity
 from clickstar.operators.keys import dense_keys
-from clickstar.operators.skew import lookup_join, spread_by_key
+from clickstar.operators.skew import join_per_key, spread_by_key
 from clickstar.operators.windows import assign_windows, generate_windows
 from clickstar.plans import clean as clean_plan
 from tests.test_golden import COUNTRIES, COUNTRY_SCHEMA
@@ -77,8 +77,8 @@ def test_clean_matches_brute_force_for_any_partitioning(spark):
         rows = _random_events(seed)
         expected = _brute_clean(rows, COUNTRIES)
         raw = spark.createDataFrame(rows, schemas.RAW)
-        for parts, buckets, top in ((1, 1, 1), (5, 3, 2), (11, 8, 32)):
-            got = clean_plan.clean_events(raw.repartition(parts), countries, buckets=buckets, top_n=top)
+        for parts, buckets in ((1, 1), (5, 3), (11, 40)):
+            got = clean_plan.clean_events(raw.repartition(parts), countries, buckets=buckets)
             assert sorted((tuple(r) for r in got.collect()), key=repr) == expected
 
 
@@ -86,8 +86,8 @@ def test_dense_keys_distributed_equals_row_number(spark):
     rnd = random.Random(5)
     values = sorted({"".join(rnd.choice("0123456789ab") for _ in range(rnd.randint(1, 6))) for _ in range(500)})
     df = spark.createDataFrame([(v,) for v in values], "k string").repartition(7)
-    for small in (0, 100_000):
-        got = sorted((r["id"], r["k"]) for r in dense_keys(df, ["k"], partitions=5, small_rows=small).collect())
+    for partitions in (5, None):
+        got = sorted((r["id"], r["k"]) for r in dense_keys(df, ["k"], partitions=partitions).collect())
         assert got == list(enumerate(values, start=1))
 
 
@@ -120,20 +120,24 @@ def test_assign_windows_matches_brute_force(spark):
 def test_spread_keeps_duplicates_together(spark):
     rows = _random_events(6)
     df = spark.createDataFrame(rows, schemas.RAW)
-    spread, hot, n = spread_by_key(df, ["unique_visitor_id"], list(schemas.RAW_COLUMNS), top_n=1, buckets=4)
+    spread, hot = spread_by_key(df, ["unique_visitor_id"], list(schemas.RAW_COLUMNS), buckets=4)
     assert [r[0] for r in hot.collect()] == ["hot"]
     per_row = spread.groupBy(*schemas.RAW_COLUMNS).agg(F.count_distinct("_salt").alias("s"))
     assert per_row.where(F.col("s") > 1).count() == 0
     assert spread.where(F.col("unique_visitor_id") == "hot").select("_salt").distinct().count() > 1
 
 
-def test_lookup_join_salted_path_equals_plain_join(spark):
-    rows = spark.createDataFrame(_random_events(7), schemas.RAW)
-    table = spark.createDataFrame([(f"v{i}", i) for i in range(8)] + [("hot", 99)], "unique_visitor_id string, n int")
-    plain = sorted(map(repr, rows.join(table, "unique_visitor_id", "left").collect()))
-    for bound in (0, 1000):
-        got = lookup_join(rows, table, ["unique_visitor_id"], broadcast_rows=bound, top_n=2, buckets=4)
-        assert sorted(map(repr, got.select(*rows.join(table, "unique_visitor_id", "left").columns).collect())) == plain
+def test_every_key_above_an_even_share_is_split(spark):
+    rows = spark.range(20_000).select((F.col("id") % 100).alias("k"), "id")
+    rows = rows.union(spark.range(50).select(F.col("id") + 1000, "id"))
+    spread, hot = spread_by_key(rows, ["k"], ["id"], buckets=300)
+    assert hot.count() == 100
+    salts = spread.groupBy("k").agg(F.count_distinct("_salt").alias("n"))
+    assert salts.where("k < 100 and n = 1 or k >= 1000 and n > 1").count() == 0
+    joined = join_per_key(spread, rows.groupBy("k").agg(F.count("id").alias("n")), ["k"], hot)
+    assert sorted(map(tuple, joined.select("k", "id", "n").collect())) == sorted(
+        (r["k"], r["id"], 200 if r["k"] < 100 else 1) for r in rows.collect()
+    )
 
 
 def test_star_properties_on_given_tables(spark, data_dir):

@@ -13,6 +13,7 @@ from clickstar.operators.identity import link_people
 from clickstar.operators.quality import ConstraintViolation
 from clickstar.plans import refresh
 from clickstar.sources import feed
+from clickstar.sources.warehouse import Warehouse
 from pyspark.sql import functions as F
 
 T0 = dt.datetime(2025, 12, 20)
@@ -63,3 +64,15 @@ def test_people_are_chains_of_shared_accounts(spark):
     people = link_people(spark.createDataFrame(rows, "unique_visitor_id string, ha_user_id string"))
     expected = {"a": "a", "b": "a", "c": "a", "d": "d", "e": "e", "f": "f", "g": "g"}
     assert sorted(map(tuple, people.collect())) == sorted(expected.items())
+
+
+def test_a_load_stopped_midway_changes_no_table(spark, scratch):
+    warehouse = Warehouse(spark, os.path.join(scratch, "warehouse"))
+    star = {name: spark.createDataFrame([], schema) for name, schema in schemas.STAR_TABLES.items()}
+    warehouse.replace_all({**star, "users": spark.createDataFrame([(1, "7")], schemas.USERS)})
+    broken = spark.range(1).select("id", F.raise_error(F.lit("lost")).cast("string").alias("country"))
+    broken = broken.withColumns({"continent": F.lit("x"), "official_country_name": F.lit("x")})
+    with pytest.raises(Exception, match="lost"):
+        warehouse.replace_all({**star, "locations": broken})
+    assert [tuple(r) for r in warehouse.read("users").collect()] == [(1, "7")]
+    assert len(os.listdir(warehouse.root)) - sum(n.startswith(".") for n in os.listdir(warehouse.root)) == 2

@@ -1,8 +1,7 @@
 """The code paths taken at large scale, forced on small tables and compared with the SQL.
 
-Dimensions are numbered by range partitioning and offsets instead of one task,
-lookups shuffle with salted hot keys instead of broadcasting, and hot keys are
-spread over few buckets, so every large-scale branch runs here.
+Dimensions are numbered over several partitions, no join may broadcast by size,
+and hot keys are spread over few buckets.
 """
 
 from __future__ import annotations
@@ -13,17 +12,18 @@ import os
 import pytest
 
 from clickstar import jobs
-from clickstar.operators import keys, skew
+from clickstar.operators import keys
 from clickstar.plans import clean_sql, reports, star, star_sql
 from tests.helpers import assert_same_rows
 
 
 @pytest.fixture()
-def large_paths(monkeypatch):
-    monkeypatch.setattr(star, "dense_keys", functools.partial(keys.dense_keys, small_rows=0, partitions=5))
-    monkeypatch.setattr(star, "lookup_join", functools.partial(skew.lookup_join, broadcast_rows=0, top_n=3, buckets=4))
-    monkeypatch.setattr(star, "lookup_all", functools.partial(skew.lookup_all, broadcast_rows=0, top_n=3, buckets=4))
-    monkeypatch.setattr(reports, "lookup_all", functools.partial(skew.lookup_all, broadcast_rows=0, top_n=3, buckets=4))
+def large_paths(spark, monkeypatch):
+    monkeypatch.setattr(star, "dense_keys", functools.partial(keys.dense_keys, partitions=5))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -40,5 +40,5 @@ def test_clean_with_few_buckets(spark, data_dir):
     from clickstar.plans import clean as clean_plan
 
     root = os.path.join(data_dir, "odd")
-    clean = clean_plan.clean_events(jobs._raw(spark, root), jobs._countries(spark, root), top_n=3, buckets=3)
+    clean = clean_plan.clean_events(jobs._raw(spark, root), jobs._countries(spark, root), buckets=3)
     assert_same_rows(clean, clean_sql.CLEAN_EVENTS, root)

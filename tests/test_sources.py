@@ -228,10 +228,10 @@ def test_full_refresh_is_repeatable(spark, scratch):
     rules = spark.createDataFrame(RULES, RULE_SCHEMA)
     root = os.path.join(scratch, "refresh")
     first = sorted(tuple(r) for r in run_full_refresh(spark, responses, countries, rules, root).collect())
-    tables = {n: sorted(map(repr, spark.read.parquet(f"{Layout(root).warehouse}/{n}").collect())) for n in schemas.STAR_TABLES}
+    tables = {n: sorted(map(repr, Warehouse(spark, Layout(root).warehouse).read(n).collect())) for n in schemas.STAR_TABLES}
     second = sorted(tuple(r) for r in run_full_refresh(spark, responses, countries, rules, root).collect())
     assert first == second
-    assert tables == {n: sorted(map(repr, spark.read.parquet(f"{Layout(root).warehouse}/{n}").collect())) for n in schemas.STAR_TABLES}
+    assert tables == {n: sorted(map(repr, Warehouse(spark, Layout(root).warehouse).read(n).collect())) for n in schemas.STAR_TABLES}
     assert ("Events Per Country", "Netherlands", 1, 0) in first and ("Events Per Country", "United States", 1, 1) in first
     exported = sorted(os.listdir(Layout(root).reports))
     assert exported == ["Events_Per_Country", "Events_by_User_Type"]
