@@ -20,9 +20,9 @@ from clickstar.functions.text import extract_user_id as extract_user_id_col
 from clickstar.functions.users import user_type
 from clickstar.operators import cleaning, filters, geo, holidays, identity, quality, windows
 from clickstar.plans import clean as clean_plan
-from clickstar.plans import refresh, reports, star
+from clickstar.plans import refresh, reports, star, visits
 from clickstar.session import materialize, read_table, scratch_path
-from clickstar.sources import event_store, exports, feed, stages
+from clickstar.sources import delivery_store, event_store, exports, feed, stages
 from clickstar.streaming import arrivals
 
 log = logging.getLogger(__name__)
@@ -183,6 +183,21 @@ def approx_visitors_per_country(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_visitors_per_country(clean_events(spark, root))
 
 
+def sessionize_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Each visitor's clean events grouped into visits, split by 30 minutes of inactivity."""
+    return visits.sessionize_visits(clean_events(spark, root))
+
+
+def booking_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How many visitors get from search to booking, and how long each step takes."""
+    return visits.booking_funnel(_stored_clean(spark, root))
+
+
+def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the visitors first seen on a day are active on each later day."""
+    return visits.visitor_retention(clean_events(spark, root))
+
+
 # --- calendar -------------------------------------------------------------------------
 
 
@@ -418,6 +433,20 @@ def serve_event_requests(spark: SparkSession, root: str) -> DataFrame:
     return event_store.serve_event_requests(read_table(spark, root, "api_requests"), store)
 
 
+def count_request_matches(spark: SparkSession, root: str) -> DataFrame:
+    """How many stored events each recorded endpoint request matches."""
+    store = event_store.distinct_store(_envelopes(spark, root))
+    return event_store.count_request_matches(read_table(spark, root, "api_requests"), store)
+
+
+def upsert_event_store(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the envelopes into an event store day by day and return each event as last delivered."""
+    envelopes, path = _envelopes(spark, root), scratch_path(spark, "delivery-store")
+    for day in delivery_store.delivery_days(envelopes):
+        delivery_store.merge_deliveries(envelopes, day, path)
+    return delivery_store.read_latest_events(spark, path)
+
+
 def rejected_requests(spark: SparkSession, root: str) -> DataFrame:
     """Endpoint requests that match nothing because their period is malformed, with the reason."""
     return event_store.rejected_requests(read_table(spark, root, "api_requests"))
@@ -434,6 +463,11 @@ def late_arrivals_by_window(spark: SparkSession, root: str) -> DataFrame:
     return arrivals.late_arrivals_by_window(_envelopes(spark, root))
 
 
+def stale_window_refetch(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch windows whose latest usable fetch came before some of their events."""
+    return arrivals.stale_window_refetch(_feed(spark, root), _envelopes(spark, root))
+
+
 def link_people(spark: SparkSession, root: str) -> DataFrame:
     """The person behind each visitor: visitors joined by shared accounts."""
     return identity.link_people(read_table(spark, root, "raw_events"))

@@ -8,7 +8,7 @@ _BODY = (
     '"ha_user_id": "VARCHAR", "browser": "VARCHAR", "os": "VARCHAR", "country_code": "VARCHAR"}}]}'
 )
 
-_FLAGGED = """
+FLAGGED = """
 flagged AS (
     SELECT *, status = 200 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok
     FROM feed_responses
@@ -19,7 +19,7 @@ _ENVELOPE_COLUMNS = """e.event AS event, e.properties.time AS time, e.properties
        e.properties.country_code AS country_code"""
 
 EXTRACT_WINDOWS = f"""
-WITH {_FLAGGED},
+WITH {FLAGGED},
 parsed AS (
     SELECT fetch_id, source, window_start, window_end, unnest(from_json(body, '{_BODY}').data) AS e
     FROM flagged WHERE ok
@@ -29,7 +29,7 @@ FROM parsed
 """
 
 FAILED_FETCHES = f"""
-WITH {_FLAGGED}
+WITH {FLAGGED}
 SELECT a.fetch_id, a.source, a.window_start, a.status,
        CASE WHEN a.status <> 200 THEN 'status' ELSE 'bad_body' END AS reason,
        EXISTS (SELECT 1 FROM flagged b WHERE b.ok AND b.source = a.source AND b.window_start = a.window_start
@@ -39,7 +39,7 @@ FROM flagged a WHERE NOT a.ok
 
 # Rows landed from the latest usable fetch of every (source, window).
 LANDED_CTE = f"""
-WITH {_FLAGGED},
+WITH {FLAGGED},
 latest_fetch AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY source, window_start, window_end
@@ -68,7 +68,8 @@ WITH store AS (
     WHERE event IS NOT NULL AND time IS NOT NULL AND unique_visitor_id IS NOT NULL
 )"""
 
-SERVE_EVENT_REQUESTS = STORE_CTE + f""",
+# The endpoint's calls with their filters.
+REQUESTS_CTE = STORE_CTE + f""",
 req AS (
     SELECT request_id, nullif(event_id, '') AS name, nullif(timeperiod, '') AS tp,
            string_split(nullif(timeperiod, ''), '::') AS p
@@ -79,13 +80,22 @@ ok AS (
            CASE WHEN tp IS NOT NULL AND len(p) = 2 THEN {period_bound_sql("p[1]")} END AS lo,
            CASE WHEN tp IS NOT NULL AND len(p) = 2 THEN {period_bound_sql("p[2]")} END AS hi
     FROM req
-)
+)"""
+
+SERVE_EVENT_REQUESTS = REQUESTS_CTE + """
 SELECT r.request_id, s.*
 FROM ok r JOIN store s
   ON (r.name IS NULL OR s.event = r.name) AND (NOT r.has_period OR s.time BETWEEN r.lo AND r.hi)
 WHERE NOT r.has_period OR (r.lo IS NOT NULL AND r.hi IS NOT NULL)
 """
 
+COUNT_REQUEST_MATCHES = REQUESTS_CTE + """
+SELECT r.request_id, count(s.event)::BIGINT AS nmatches
+FROM ok r LEFT JOIN store s
+  ON (r.name IS NULL OR s.event = r.name) AND (NOT r.has_period OR coalesce(s.time BETWEEN r.lo AND r.hi, false))
+GROUP BY r.request_id
+"""
+
 QUERY_EVENTS = STORE_CTE + """
 SELECT event,
        {'time': CASE WHEN microsecond(time) % 1000000 = 0 THEN strftime(time, '%Y-%m-%d %H:%M:%S')

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from clickstar import schemas
 from clickstar.operators.cleaning import typed_columns
+from clickstar.operators.filters import ntz_literal
+from clickstar.sources.feed import usable
 
 WINDOW = "5 minutes"
 
@@ -57,3 +59,34 @@ def window_counts(envelopes: DataFrame) -> DataFrame:
     rows = first_arrivals(envelopes).withColumn("window_start", event_window_start())
     counts = rows.groupBy("window_start").agg(F.count(F.lit(1)).cast("long").alias("nevents"))
     return counts.select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")).alias("window_end"), "nevents")
+
+
+def _slot(time: str) -> Column:
+    """Number of the five-minute slot that holds ``time``."""
+    return F.floor(F.timestamp_diff("SECOND", ntz_literal("1970-01-01 00:00:00"), F.date_trunc("minute", time)) / 300)
+
+
+def stale_window_refetch(feed: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Fetch windows with events first received after the window's latest usable fetch.
+
+    Both ends belong to a window. ``nmissed`` counts the late events. They are
+    counted per window and arrival first, and only then compared with the fetches
+    of each source.
+    """
+    window = ["window_start", "window_end"]
+    usable_fetches = feed.where(usable(feed)).select(
+        "source", *[F.col(c).cast("timestamp_ntz").alias(c) for c in (*window, "fetched_at")]
+    )
+    fetches = usable_fetches.groupBy("source", *window).agg(F.max("fetched_at").alias("last_fetched_at"))
+    slots = F.explode(F.sequence(_slot("window_start"), _slot("window_end")))
+    windows = fetches.groupBy(*window).agg(F.min("last_fetched_at").alias("_fetched")).withColumn("_slot", slots)
+    arrivals = first_arrivals(envelopes).groupBy("time", "received_at").agg(F.count(F.lit(1)).alias("_n"))
+    late = (
+        arrivals.withColumn("_slot", _slot("time"))
+        .join(windows, "_slot")
+        .where("time BETWEEN window_start AND window_end AND received_at > _fetched")
+        .groupBy(*window, "received_at")
+        .agg(F.sum("_n").alias("_n"))
+    )
+    missed = fetches.join(late, window).where("received_at > last_fetched_at")
+    return missed.groupBy("source", *window, "last_fetched_at").agg(F.sum("_n").cast("long").alias("nmissed"))

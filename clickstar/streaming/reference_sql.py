@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the envelope stream's results, stated as batch queries."""
 
 from clickstar.operators.reference_sql import parsed_time_sql
+from clickstar.sources.reference_sql import FLAGGED
 
 # Distinct accepted typed rows, each with its earliest arrival.
 FIRST_ARRIVALS_CTE = f"""
@@ -33,3 +34,24 @@ SELECT time_bucket(INTERVAL 5 MINUTE, time) AS window_start, count(*)::BIGINT AS
        count(*) FILTER (WHERE received_at > time_bucket(INTERVAL 5 MINUTE, time) + INTERVAL 10 MINUTE)::BIGINT AS nlate
 FROM first_arrivals GROUP BY 1
 """
+
+STALE_WINDOW_REFETCH = FIRST_ARRIVALS_CTE + f""",{FLAGGED},
+fetches AS (
+    SELECT source, window_start, window_end, max(fetched_at) AS last_fetched_at FROM flagged WHERE ok GROUP BY ALL
+)
+SELECT f.*, count(*)::BIGINT AS nmissed
+FROM fetches f JOIN first_arrivals e
+  ON e.time BETWEEN f.window_start AND f.window_end AND e.received_at > f.last_fetched_at
+GROUP BY ALL
+"""
+
+# The latest delivery of each event key.
+UPSERT_EVENT_STORE = FIRST_ARRIVALS_CTE + """
+SELECT event, time, unique_visitor_id, ha_user_id, browser, os, country_code, received_at
+FROM typed
+WHERE event IS NOT NULL AND time IS NOT NULL AND unique_visitor_id IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY event, time, unique_visitor_id
+    ORDER BY received_at DESC, ha_user_id DESC NULLS LAST, browser DESC NULLS LAST, os DESC NULLS LAST,
+             country_code DESC NULLS LAST) = 1
+"""

@@ -8,7 +8,7 @@ import pytest
 
 from clickstar import jobs
 from clickstar.operators import reference_sql as op_sql
-from clickstar.plans import clean_sql, refresh_sql, star_sql
+from clickstar.plans import clean_sql, refresh_sql, star_sql, visits_sql
 from clickstar.sources import reference_sql as source_sql
 from clickstar.streaming import reference_sql as stream_sql
 from tests.helpers import assert_same_rows
@@ -72,6 +72,12 @@ CASES = {
     "rejected_requests": source_sql.REJECTED_REQUESTS,
     "load_event_store": source_sql.LOAD_EVENT_STORE,
     "late_arrivals_by_window": stream_sql.LATE_ARRIVALS_BY_WINDOW,
+    "sessionize_visits": visits_sql.SESSIONIZE_VISITS,
+    "booking_funnel": visits_sql.BOOKING_FUNNEL,
+    "visitor_retention": visits_sql.VISITOR_RETENTION,
+    "count_request_matches": source_sql.COUNT_REQUEST_MATCHES,
+    "stale_window_refetch": stream_sql.STALE_WINDOW_REFETCH,
+    "upsert_event_store": stream_sql.UPSERT_EVENT_STORE,
 }
 
 
