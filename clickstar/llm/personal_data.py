@@ -124,10 +124,12 @@ def disclosing_terms(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     if suspects.isEmpty():
         return docs.select(F.col("id").alias(key), F.array().cast("array<string>").alias("terms")).limit(0)
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term")
-    holders = materialize(docs.select("id", words).join(suspects, "term"), "term-holders")
-    share = F.first("together") / F.count(F.lit(1))
-    terms = holders.groupBy("term").agg(share.alias("disclosure")).where(F.col("disclosure") >= MIN_DISCLOSURE)
-    found = holders.join(terms, "term", "left_semi").groupBy("id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    held = docs.select("id", words)
+    # Counted before the suspects are looked up: frequent words, which disclose nothing, never meet their documents.
+    holders = held.groupBy("term").agg(F.count(F.lit(1)).alias("holders")).join(suspects, "term")
+    disclosing = holders.where(F.col("together") / F.col("holders") >= MIN_DISCLOSURE).select("term")
+    found = held.join(materialize(disclosing, "disclosing-words"), "term", "left_semi")
+    found = found.groupBy("id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
     return found.withColumnRenamed("id", key)
 
 
