@@ -8,6 +8,7 @@ boilerplate they hold. The ratings are added up per host and generalised path
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -40,19 +41,31 @@ BOILERPLATE_NAMES = set(
     "disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted "
     "recommended related share sharing sidebar signup skip social sponsor sponsored subscribe teaser toolbar widget".split()
 )
+# Boilerplate that never wraps a page's text.
+NO_WRAPPERS = BOILERPLATE_TAGS - {"aside", "dialog", "footer", "form"}
+# Boilerplate that is often longer than a short story beside it.
+WORDY = {"aside", "comment", "comments", "consent", "cookie", "cookies", "dialog", "disqus", "footer", "header", "notice"}
+# Share of the running text from which an element is a wrapper, whatever its names say; the second is for wordy ones.
+MOST, NEARLY_ALL = 0.5, 0.9
 # How much more a container is trusted when its tag says that it holds the text.
 TAG_TRUST = {"article": 0.5, "main": 0.25}
 
 
 @dataclass
 class Element:
+    """``doubt`` is that of the element itself, ``doubts`` includes those of all around it. ``running`` is text outside links."""
+
     tag: str
     path: str
-    dropped: bool
+    parent: Element | None = None
+    doubt: float = 0
+    doubts: float = 0
     first: int = 0
     last: int = 0
+    running: int = 0
     text: int = 0
     noise: int = 0
+    dropped: bool = False
 
 
 @dataclass
@@ -82,19 +95,77 @@ def _names(pattern: re.Pattern, attributes: str) -> list[str]:
     return [re.sub(r"\d+", "", word.lower()).strip("-_") for value in found for word in value.split()]
 
 
-def _is_boilerplate(tag: str, attributes: str, inside: set[str]) -> bool:
-    if tag in BOILERPLATE_TAGS or (tag == "header" and not inside & {"article", "main"}):
-        return True
+def _doubt(tag: str, attributes: str, stack: list[Element]) -> float:
+    """0 for content, 1 for boilerplate that may be a wrapper, 2 if it is wordy or hidden, infinite if it cannot be one."""
+    if tag in NO_WRAPPERS:
+        return math.inf
+    if tag in BOILERPLATE_TAGS or (tag == "header" and not any(e.tag in ("article", "main") for e in stack)):
+        return 2 if tag in WORDY else 1
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    parts = {part for name in _names(_NAMES, attributes) for part in re.split(r"[-_]+", name)}
-    return bool(parts & BOILERPLATE_NAMES) or bool(_HIDDEN.search(attributes))
+        return 0
+    parts = {part for name in _names(_NAMES, attributes) for part in re.split(r"[-_]+", name)} & BOILERPLATE_NAMES
+    return 2 if parts & WORDY or _HIDDEN.search(attributes) else min(len(parts), 1)
+
+
+def _clear_wrappers(elements: list[Element], own: list[int]) -> None:
+    """Take the doubt from elements that hold the page's article or main, or most of its running text.
+
+    Only the articles in the least doubtful places count. Several of them, or one
+    in a very doubtful place, must outweigh the text in better places, or they are
+    but comments or a list of other stories. ``own`` is each element's running
+    text outside its children.
+    """
+    stories = [e for e in elements if e.tag in ("article", "main") and e.running]
+    least = min((e.doubts for e in stories), default=0)
+    stories = [e for e in stories if e.doubts == least]
+    is_page = (len(stories) == 1 and least == 1) or any(e.tag == "main" for e in stories)
+    if not is_page:
+        better = sum(n for e, n in zip(elements, own, strict=True) if e.doubts < least)
+        is_page = sum(e.running for e in stories) > better
+    for story in stories if 0 < least < math.inf and is_page else ():
+        around = story.parent
+        while around:
+            around.doubt, around = 0, around.parent
+    for element in elements:
+        if 0 < element.doubt < math.inf:
+            share = MOST if element.doubt == 1 else NEARLY_ALL
+            element.doubt *= element.running <= share * elements[0].running
+
+
+def _weigh(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> Page:
+    """The page without its boilerplate. ``blocks`` have the innermost element, the text and the length of its links."""
+    for owner, block, links in blocks:
+        owner.running += len(block) - links if owner.doubts < math.inf else 0
+    own = [e.running for e in elements]
+    for element in reversed(elements[1:]):
+        element.parent.running += element.running
+    if any(e.doubt for e in elements):
+        _clear_wrappers(elements, own)
+    for element in elements[1:]:
+        element.dropped = element.parent.dropped or element.doubt > 0
+    page, kept = Page(), [0]
+    for owner, block, links in blocks:
+        if owner.dropped:
+            owner.noise += len(block)
+        else:
+            page.blocks.append(block)
+            owner.text += len(block)
+            owner.noise += links
+        kept.append(len(page.blocks))
+    for element in reversed(elements[1:]):
+        element.parent.text += element.text
+        element.parent.noise += element.noise
+    for element in elements:
+        element.first, element.last = kept[element.first], kept[element.last]
+    page.containers = [e for e in elements if e.tag in CONTAINERS and not e.dropped]
+    return page
 
 
 def read_page(source: str) -> Page:
     """Split a page into text blocks outside boilerplate. Broken markup is read as far as it makes sense."""
-    page = Page()
-    stack = [Element("", "", False)]
+    stack = [Element("", "")]
+    elements = stack[:]
+    blocks: list[tuple[Element, str, int]] = []
     parts: list[str] = []
     links = at = 0
     in_link = False
@@ -103,19 +174,12 @@ def read_page(source: str) -> Page:
         nonlocal links
         block = " ".join("".join(parts).split())
         parts.clear()
-        if not block:
-            links = 0
-            return
-        dropped = stack[-1].dropped
-        if not dropped:
-            page.blocks.append(block)
-        for element in stack:
-            element.text += 0 if dropped else len(block)
-            element.noise += len(block) if dropped else min(links, len(block))
+        if block:
+            blocks.append((stack[-1], block, min(links, len(block))))
         links = 0
 
     def close(element: Element) -> None:
-        element.last = len(page.blocks)
+        element.last = len(blocks)
 
     while at < len(source):
         tag = _TAG.search(source, at)
@@ -149,15 +213,13 @@ def read_page(source: str) -> Page:
                 close(stack.pop())
             continue
         classes = ".".join(["", *_names(_CLASS, attributes)]) if attributes else ""
-        dropped = stack[-1].dropped or _is_boilerplate(name, attributes, {e.tag for e in stack})
-        element = Element(name, f"{stack[-1].path}/{name}{classes}", dropped, first=len(page.blocks))
-        stack.append(element)
-        if name in CONTAINERS and not dropped:
-            page.containers.append(element)
+        around, doubt = stack[-1], _doubt(name, attributes, stack)
+        stack.append(Element(name, f"{around.path}/{name}{classes}", around, doubt, around.doubts + doubt, len(blocks)))
+        elements.append(stack[-1])
     end_block()
     for element in stack:
         close(element)
-    return page
+    return _weigh(elements, blocks)
 
 
 def host_paths(pages: DataFrame, url: str = "url", source: str = "html") -> DataFrame:

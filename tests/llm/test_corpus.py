@@ -169,6 +169,25 @@ def test_main_text_without_boilerplate(spark):
     assert (found[3], found[4]) == ("", "plain < text")
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ['div class="content-sidebar-wrap"', 'div class="has-sidebar"', 'div id="no-sidebar"', "form action=/", 'div class="has-comments"'],
+)
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_wrappers_named_like_boilerplate_keep_the_story(wrapper, inner):
+    page = f"""<body><header>Site</header><{wrapper}><{inner}><h1>Title</h1><p>{"The story has many words. " * 9}</{inner}>
+    <div class="sidebar">Other things</div><div id="comments"><article>Reader comment, {"on and on " * 12}</article></div>
+    </{wrapper.split()[0]}><footer>Site</footer></body>"""
+    text = extraction.read_page(page).text()
+    assert text == "Title\n" + " ".join(["The story has many words."] * 9)
+
+
+def test_related_stories_are_no_wrapper():
+    cards = "<article>Another story</article>" * 3
+    page = f'<body><div><p>{"The story has many words. " * 9}</div><div class="related">{cards}</div></body>'
+    assert "Another" not in extraction.read_page(page).text()
+
+
 def test_personal_data_and_disclosing_terms(spark):
     # Made-up addresses and numbers.
     text = "mail a.b@c.example.org or a@b, 10.0.0.256 10.0.0.7, +1 (555) 123-4567, 4111 1111 1111 1111"
