@@ -75,19 +75,24 @@ class Page:
     blocks: list[str] = field(default_factory=list)
     containers: list[Element] = field(default_factory=list)
 
-    def ratings(self) -> Iterator[tuple[Element, float]]:
+    def ratings(self) -> dict[str, float]:
+        """The rating of each path, for the text of all containers there together."""
         total = sum(map(len, self.blocks)) or 1
+        rated: dict[str, float] = {}
         for element in self.containers:
-            yield element, (element.text - element.noise) / total + TAG_TRUST.get(element.tag, 0) * element.text / total
+            score = (element.text - element.noise) / total + TAG_TRUST.get(element.tag, 0) * element.text / total
+            rated[element.path] = rated.get(element.path, 0) + score
+        return rated
 
     def text(self, path: str | None = None) -> str:
-        """Text of the best container at ``path``; of the best of all if the page has none there with text."""
-        rated = [(score, -i, e) for i, (e, score) in enumerate(self.ratings()) if e.text]
-        at_path = [r for r in rated if r[2].path == path]
-        if not rated:
+        """Text of all containers at ``path``; of those at the page's best path if it has none there with text."""
+        with_text = {e.path for e in self.containers if e.text}
+        if not with_text:
             return "\n".join(self.blocks)
-        best = max(at_path or rated)[2]
-        return "\n".join(self.blocks[best.first : best.last])
+        if path not in with_text:
+            path = max((p for p in self.ratings().items() if p[0] in with_text), key=lambda p: round(p[1], 6))[0]
+        # A path names all elements from the root, so containers at the same path never hold each other.
+        return "\n".join(b for e in self.containers if e.path == path for b in self.blocks[e.first : e.last])
 
 
 def _names(pattern: re.Pattern, attributes: str) -> list[str]:
@@ -228,9 +233,9 @@ def host_paths(pages: DataFrame, url: str = "url", source: str = "html") -> Data
     def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             votes = [
-                (host, element.path, score)
+                (host, path, score)
                 for host, text in zip(batch["host"], batch["html"], strict=True)
-                for element, score in read_page(text).ratings()
+                for path, score in read_page(text).ratings().items()
             ]
             yield pd.DataFrame(votes, columns=["host", "path", "score"]).groupby(["host", "path"], as_index=False).sum()
 

@@ -182,6 +182,15 @@ def test_wrappers_named_like_boilerplate_keep_the_story(wrapper, inner):
     assert text == "Title\n" + " ".join(["The story has many words."] * 9)
 
 
+def test_all_parts_of_a_split_story_are_joined(spark):
+    parts = "".join(f'<div class="part"><p>Part {i} of the story has many words.</div>' for i in range(4))
+    page = f'<body><nav>Home</nav><div class="content">{parts}<div class="share">Share this</div></div></body>'
+    pages = spark.createDataFrame([(i, "http://h.example/x", page) for i in range(3)], "page_id long, url string, html string")
+    whole = "\n".join(f"Part {i} of the story has many words." for i in range(4))
+    assert {r["text"] for r in extraction.extract_text(pages, ["page_id"]).collect()} == {whole}
+    assert extraction.read_page(page).text() == whole
+
+
 def test_related_stories_are_no_wrapper():
     cards = "<article>Another story</article>" * 3
     page = f'<body><div><p>{"The story has many words. " * 9}</div><div class="related">{cards}</div></body>'
