@@ -97,27 +97,25 @@ def disclosing_terms(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
     A term counts when it stands near the same entity in at least
     ``MIN_CONTEXTS`` different surroundings, and these are not mostly repeats of
-    one text, so copies of a document make none of its words suspect. Documents
-    without such terms have no row.
+    one passage. Documents with the same text count once, so copies neither make
+    a term suspect nor clear it. Documents without such terms have no row.
     """
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
 
     def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = set()
-            for name, value in zip(batch["id"], batch["text"], strict=True):
+            for same, value in zip(batch["same"], batch["text"], strict=True):
                 for _, start, end in find_personal_data(value):
                     near = _near(value, start, end)
-                    rows.update((name, value[start:end], term, " ".join(near)) for term in near)
-            yield pd.DataFrame(list(rows), columns=["id", "entity", "term", "context"])
+                    rows.update((same, value[start:end], term, " ".join(near)) for term in near)
+            yield pd.DataFrame(list(rows), columns=["same", "entity", "term", "context"])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    near = docs.mapInPandas(contexts, f"id {kind}, entity string, term string, context string")
+    near = docs.select(F.xxhash64("text").alias("same"), "text")
+    near = near.mapInPandas(contexts, "same long, entity string, term string, context string")
     near = (
-        near.groupBy("entity", "term", "context")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("entity", "term")
-        .agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("contexts"))
+        near.groupBy("entity", "term")
+        .agg(F.count_distinct("same").alias("together"), F.count_distinct("context").alias("contexts"))
         .where((F.col("contexts") >= MIN_CONTEXTS) & (F.col("contexts") >= MIN_VARIETY * F.col("together")))
     )
     suspects = materialize(near.groupBy("term").agg(F.max("together").alias("together")), "suspect-terms")
@@ -125,8 +123,13 @@ def disclosing_terms(docs: DataFrame, key: str = "doc_id", text: str = "text") -
         return docs.select(F.col("id").alias(key), F.array().cast("array<string>").alias("terms")).limit(0)
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term")
     held = docs.select("id", words)
+    # Only the texts that have copies are looked up, so that the others need not be shuffled.
+    same = F.xxhash64("text").alias("same")
+    copied = docs.select("id", same).groupBy("same").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    copied = materialize(copied.where("n > 1").select("same", "first"), "copied-texts")
+    held_once = docs.select("id", "text", same).join(copied, "same", "left").where("first is null or first = id").select(words)
     # Counted before the suspects are looked up: frequent words, which disclose nothing, never meet their documents.
-    holders = held.groupBy("term").agg(F.count(F.lit(1)).alias("holders")).join(suspects, "term")
+    holders = held_once.groupBy("term").agg(F.count(F.lit(1)).alias("holders")).join(suspects, "term")
     disclosing = holders.where(F.col("together") / F.col("holders") >= MIN_DISCLOSURE).select("term")
     found = held.join(materialize(disclosing, "disclosing-words"), "term", "left_semi")
     found = found.groupBy("id").agg(F.sort_array(F.collect_set("term")).alias("terms"))

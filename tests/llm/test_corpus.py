@@ -211,6 +211,16 @@ def test_personal_data_and_disclosing_terms(spark):
     assert clean[20] == "copied words by [EMAIL]"
 
 
+@pytest.mark.parametrize("copied", ["amber zorro x@y.example.org beige", "zorro was here"])
+def test_copies_do_not_clear_a_disclosing_term(spark, copied):
+    # Made-up address.
+    names = ["amber", "beige", "coral", "denim", "ebony", "fawn"]
+    texts = [f"{a} zorro x@y.example.org {b}" for a, b in itertools.pairwise(names)] + ["zorro was here"] + [copied] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    terms = {r["doc_id"]: r["terms"] for r in personal_data.disclosing_terms(docs).collect()}
+    assert terms == {i: ["zorro"] for i in range(len(texts))}
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(400, 8)).round(3)
