@@ -66,8 +66,12 @@ def with_views(docs: DataFrame, keep: dict[str, Column], text: str = "text") ->
     return rows.mapInPandas(view, ", ".join([*fields, "words array<int>", "page array<int>", "n_words long"]))
 
 
-def fit(rows: list[np.ndarray], labels: np.ndarray, classes: int) -> np.ndarray:
-    """Weights ``(FEATURES, classes)`` of a softmax classifier. Feature 0 stands for the class sizes."""
+def fit(rows: list[np.ndarray], labels: np.ndarray, classes: int, start: np.ndarray | None = None) -> np.ndarray:
+    """Weights ``(FEATURES, classes)`` of a softmax classifier. Feature 0 stands for the class sizes.
+
+    With ``start``, weights known from elsewhere, only what these get wrong is learned.
+    """
+    known = 0 if start is None else scores(start, rows)
     lengths = np.array([len(r) + 1 for r in rows])
     starts = np.cumsum(lengths) - lengths
     flat = np.concatenate([x for r in rows for x in ([0], r)]).astype(np.int64)
@@ -81,13 +85,13 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, classes: int) -> np.ndarray:
     truth = np.eye(classes)[labels]
     weights, seen = np.zeros((len(used), classes)), np.full((len(used), classes), 1e-6)
     for _ in range(_STEPS):
-        error = softmax(np.add.reduceat(weights[flat], starts)) - truth
+        error = softmax(np.add.reduceat(weights[flat], starts) + known) - truth
         slope = np.stack([np.bincount(flat, error[owner, c], len(used)) for c in range(classes)], 1) + weights
         seen += slope**2
         weights -= 0.3 * slope / np.sqrt(seen)
     out = np.zeros((FEATURES, classes), np.float32)
     out[used] = weights
-    return out
+    return out if start is None else out + start
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:

@@ -1,25 +1,28 @@
 """A quality classifier from few labels, by co-training.
 
 Two classifiers look at different sides of a document: its words, and its page
-data. In each round both label a pool of unlabelled documents, and each learns
-from those of which the other is most certain. At the end each is calibrated on
-labelled documents set aside for that, and the two scores are added up.
+data. In each round both label all unlabelled documents, and each learns from
+those of which the other is most certain: from how many good and poor ones have
+each feature. At the end each is calibrated on labelled documents set aside for
+that, and the two scores are added up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm.classifier import bounded_sample, fit, predict, scores, with_views
-from clickstar.session import read_table
+from clickstar.llm.classifier import FEATURES, bounded_sample, fit, predict, scores, with_views
+from clickstar.session import materialize, read_table
 
 LABELLED_ROWS = 8000  # most labelled documents that the classifiers learn from
-POOL_ROWS = 4000  # most unlabelled documents that they label for each other
 ROUNDS = 3
 CERTAIN = 3.0  # log odds from which a label is passed on
+RARE = 40  # documents that a feature needs before its counts say much
 VIEWS = ("words", "page")
 
 
@@ -39,23 +42,61 @@ def _calibrate(odds: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(line[0]), float(line[1])
 
 
-def train_views(labelled: pd.DataFrame, pool: pd.DataFrame) -> tuple[dict[str, tuple[np.ndarray, float, float]], float]:
+def count_features(pool: DataFrame, weights: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """For each view the poor and good documents with each feature, ``(FEATURES, 2)``, as far as the other view is certain.
+
+    Feature 0 has the number of all these documents.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros((len(VIEWS), 2, FEATURES), np.int64)
+        for batch in batches:
+            odds = {view: _log_odds(weights[view], list(batch[view])) for view in VIEWS}
+            for i, (view, other) in enumerate((VIEWS, VIEWS[::-1])):
+                for label, sure in enumerate((odds[other] <= -CERTAIN, odds[other] >= CERTAIN)):
+                    features = np.concatenate([np.zeros(sure.sum(), np.int64), *batch[view][sure]]).astype(np.int64)
+                    counts[i, label] += np.bincount(features, minlength=FEATURES)
+        view, feature = np.nonzero(counts.any(axis=1))
+        yield pd.DataFrame(
+            {"view": view, "feature": feature, "poor": counts[view, 0, feature], "good": counts[view, 1, feature]}
+        )
+
+    found = pool.select(*VIEWS).mapInPandas(count, "view int, feature int, poor long, good long")
+    found = found.groupBy("view", "feature").agg(F.sum("poor").alias("poor"), F.sum("good").alias("good")).toPandas()
+    counts = np.zeros((len(VIEWS), FEATURES, 2))
+    counts[found["view"], found["feature"]] = found[["poor", "good"]]
+    return dict(zip(VIEWS, counts, strict=True))
+
+
+def _weights_from_counts(counts: np.ndarray, rows: list[np.ndarray], good: np.ndarray) -> np.ndarray | None:
+    """Weights by how much more often good documents have a feature, scaled to fit the labelled ``rows``."""
+    if not counts[0].all():
+        return None
+    share = counts[0] / counts[0].sum()
+    ratio = np.log((counts + RARE * share) / share)
+    weights = np.zeros((FEATURES, 2), np.float32)
+    weights[1:, 1] = (ratio[:, 1] - ratio[:, 0])[1:]
+    odds = _log_odds(weights, rows)
+    weights /= odds.std() or 1
+    slope, offset = _calibrate(odds / (odds.std() or 1), good)
+    weights *= max(slope, 0)
+    weights[0, 1] = offset
+    return weights
+
+
+def train_views(labelled: pd.DataFrame, pool: DataFrame) -> tuple[dict[str, tuple[np.ndarray, float, float]], float]:
     """Weights, slope and offset per view, and the log odds of a good document.
 
     ``labelled`` has the views and ``good`` (0 or 1), ``pool`` only the views.
     """
     aside = np.arange(len(labelled)) % 4 == 3
     train, held = labelled[~aside], labelled[aside]
-    lessons = {view: (list(train[view]), train["good"].to_numpy()) for view in VIEWS}
-    for turn in range(ROUNDS + 1):
-        weights = {view: fit(rows, good, 2) for view, (rows, good) in lessons.items()}
-        if turn == ROUNDS or pool.empty:
-            break
-        odds = {view: _log_odds(weights[view], list(pool[view])) for view in VIEWS}
-        for view, other in (VIEWS, VIEWS[::-1]):
-            sure = np.abs(odds[other]) >= CERTAIN
-            rows = [*train[view], *pool[view][sure]]
-            lessons[view] = rows, np.concatenate((train["good"], odds[other][sure] > 0)).astype(np.int64)
+    good = train["good"].to_numpy()
+    weights = {view: fit(list(train[view]), good, 2) for view in VIEWS}
+    for _ in range(ROUNDS):
+        counts = count_features(pool, weights)
+        starts = {view: _weights_from_counts(counts[view], list(train[view]), good) for view in VIEWS}
+        weights = {view: fit(list(train[view]), good, 2, starts[view]) for view in VIEWS}
     share = np.clip(labelled["good"].mean(), 0.01, 0.99)
     lines = {view: _calibrate(_log_odds(weights[view], list(held[view])), held["good"].to_numpy()) for view in VIEWS}
     return {view: (weights[view], *lines[view]) for view in VIEWS}, float(np.log(share / (1 - share)))
@@ -69,19 +110,18 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     their mean (0.5 without any). Null texts are scored as empty ones.
     """
     known = F.broadcast(bounded_sample(labels.select(key, "good").dropna(), key, LABELLED_ROWS))  # bounded above
-    labelled = with_views(docs.join(known, key), {"good": F.col("good").cast("long")}, text).toPandas()
+    viewed = materialize(with_views(docs, {key: F.col(key)}, text).drop("n_words"), "document-views")
+    labelled = viewed.join(known, key).select(F.col("good").cast("long").alias("good"), *VIEWS).toPandas()
     if len(labelled) < 8 or labelled["good"].nunique() < 2:
         mean = float(labelled["good"].mean()) if len(labelled) else 0.5
         return docs.select(key, F.lit(mean).alias("score"), F.lit(mean >= 0.5).alias("kept"))
-    names = bounded_sample(docs.join(known, key, "left_anti").select(key), key, POOL_ROWS)
-    pool = with_views(docs.join(F.broadcast(names), key, "left_semi"), {"id": F.col(key)}, text).toPandas()
-    views, prior = train_views(labelled, pool)
+    views, prior = train_views(labelled, viewed.join(known, key, "left_anti"))
 
     def score(batch: pd.DataFrame) -> dict[str, list]:
         odds = sum(slope * _log_odds(w, list(batch[view])) + offset for view, (w, slope, offset) in views.items())
         return {"score": 1 / (1 + np.exp(-np.clip(odds - prior, -500, 500)))}
 
-    scored = predict(with_views(docs, {key: F.col(key)}, text), "score double", score)
+    scored = predict(viewed, "score double", score)
     return scored.select(key, "score", (F.col("score") >= 0.5).alias("kept"))
 
 

@@ -249,6 +249,18 @@ def test_quality_of_held_out_documents(spark, data_dir, odd):
     assert {r["score"] for r in co_training.score_quality(odd, labels.limit(0)).collect()} == {0.5}
 
 
+def test_all_unlabelled_documents_teach_the_views(spark):
+    # Made-up texts. Only the last 400 unlabelled documents by hash, all from the good source, have the word "zeta".
+    ids = [r[0] for r in spark.range(5000).orderBy(F.xxhash64("id"), "id").collect()]
+    rows = [(i, "zeta fine" if n >= 4600 else ("fine", "awful")[n % 2], "good" if n >= 4600 else ("good", "bad")[n % 2]) for n, i in enumerate(ids)]
+    rows += [(5000 + n, ("fine", "awful")[n % 2], ("good", "bad")[n % 2]) for n in range(400)]
+    rows += [(9000, "zeta", "new"), (9001, "beta", "new")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    labels = docs.where("doc_id between 5000 and 5399").select("doc_id", (F.col("source") == "good").cast("int").alias("good"))
+    score = dict(co_training.score_quality(docs, labels).where("doc_id >= 9000").select("doc_id", "score").collect())
+    assert score[9000] > score[9001] + 0.05
+
+
 def test_rates_meet_the_targets(spark):
     rows = [(i, 100, [0.9, 0.1] if i % 2 else [0.1, 0.9]) for i in range(100)]
     posteriors = spark.createDataFrame(rows, "doc_id long, tokens long, posterior array<double>")
