@@ -22,6 +22,7 @@ from clickstar.session import read_table, scratch_path
 
 END = "\r\n\r\n"
 RECORDS_PER_FILE = 4096  # keeps one archive small enough to be read by one task
+UNPACK_BYTES = 1 << 16
 GZIP = b"\x1f\x8b\x08"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _START = re.compile(_VERSION.pattern + b"|" + re.escape(GZIP))
@@ -103,13 +104,42 @@ def write_archives(records: DataFrame, path: str, records_per_file: int = RECORD
     records.write.option("lineSep", END).option("maxRecordsPerFile", records_per_file).text(path)
 
 
-def _member(data: memoryview, start: int) -> tuple[bytes, int]:
-    """The gzip member at ``start`` and where it ends; raises on damage."""
-    unpack = zlib.decompressobj(wbits=31)
-    content = unpack.decompress(data[start:])
-    if not unpack.eof:
-        raise ValueError("gzip member is cut short")
-    return content, len(data) - len(unpack.unused_data)
+def _member(data: memoryview, start: int) -> tuple[bytes, int, str | None]:
+    """What can be unpacked of the gzip member at ``start``, where it ends, and the damage if there is any."""
+    unpack, parts, at = zlib.decompressobj(wbits=31), [], start
+    while not unpack.eof and at < len(data):
+        before = unpack.copy()
+        try:
+            parts.append(unpack.decompress(data[at : at + UNPACK_BYTES]))
+        except zlib.error as error:
+            try:
+                for i in range(at, len(data)):
+                    parts.append(before.decompress(data[i : i + 1]))
+            except zlib.error:
+                pass
+            return b"".join(parts), at, str(error)
+        at = min(at + UNPACK_BYTES, len(data))
+    return b"".join(parts), at - len(unpack.unused_data), None if unpack.eof else "gzip member is cut short"
+
+
+def _in_member(content: bytes, place: dict) -> Iterator[dict]:
+    """Records and gaps in an unpacked member; ``place`` has its file and offsets."""
+    at, problem = 0, None
+    while at < len(content):
+        try:
+            record, end = _record(content, at, place["file"])
+        except ValueError as error:
+            problem = problem or str(error)
+            later = _VERSION.search(content, at + 1)
+            end = later.start() if later else len(content)
+        else:
+            if problem:
+                yield place | {"problem": problem}
+                problem = None
+            yield record | place
+        at = end
+    if problem:
+        yield place | {"problem": problem}
 
 
 def _record(data: bytes, start: int, file: str) -> tuple[dict, int]:
@@ -161,15 +191,23 @@ def salvage(data: bytes, file: str = "") -> Iterator[dict]:
         found: list[dict] = []
         try:
             if data.startswith(GZIP, at):
-                content, end = _member(view, at)
-                inner = 0
-                while inner < len(content):
-                    record, inner = _record(content, inner, file)
-                    found.append(record | {"start": at, "end": end})
+                content, end, damage = _member(view, at)
+                if damage:
+                    later = _START.search(data, at + 1)
+                    end = later.start() if later else len(data)
+                found = list(_in_member(content, {"file": file, "start": at, "end": end}))
+                if damage:
+                    while found and found[-1].get("problem"):
+                        found.pop()
+                    found.append({"file": file, "start": at, "end": end, "problem": damage})
+                if found and all(r.get("problem") for r in found):
+                    gap = gap or (at, found[0]["problem"])
+                    at = end
+                    continue
             else:
                 record, end = _record(data, at, file)
                 found.append(record)
-        except (ValueError, zlib.error) as error:
+        except ValueError as error:
             gap = gap or (at, str(error))
             later = _START.search(data, at + 1)
             end = later.start() if later else len(data)

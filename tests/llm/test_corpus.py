@@ -152,6 +152,20 @@ def test_damaged_archives_lose_only_the_damaged_part(pack):
     assert found[1]["problem"]
 
 
+def test_one_damaged_record_in_a_gzip_member_loses_no_other():
+    # Deliberately corrupted for the test.
+    def record(name, length=4000):
+        body = np.random.default_rng(ord(name)).bytes(2000).hex()
+        return f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: {name}\r\nContent-Length: {length}\r\n\r\n{body}\r\n\r\n".encode()
+
+    bad = gzip.compress(record("a") + record("b", 17) + record("c"))
+    assert [r.get("record_id") for r in warc.salvage(bad)] == ["a", None, "c"]
+    whole = gzip.compress(b"".join(map(record, "abcd")))
+    cut = whole[: len(whole) * 5 // 8]
+    assert [r.get("record_id") for r in warc.salvage(cut)] == ["a", "b", None]
+    assert [r.get("record_id") for r in warc.salvage(cut + gzip.compress(record("e")))] == ["a", "b", None, "e"]
+
+
 def test_main_text_without_boilerplate(spark):
     page = """<html><head><title>T</title><script>var a = "</p><article>";</script></head><body>
     <header>Site</header><nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies</div>
