@@ -105,13 +105,17 @@ def train_views(labelled: pd.DataFrame, pool: DataFrame) -> tuple[dict[str, tupl
 def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``score`` (0 to 1, the chance that a document is good) and ``kept`` (at least 0.5) for every document.
 
-    ``labels`` has ``key`` and ``good`` (0 or 1); rows with nulls are ignored.
+    ``labels`` has ``key`` and ``good`` (0 or 1); rows with nulls are ignored, and of
+    several labels for one key the smallest counts.
     With fewer than eight labels, or labels of one kind only, every score is
     their mean (0.5 without any). Null texts are scored as empty ones.
     """
-    known = F.broadcast(bounded_sample(labels.select(key, "good").dropna(), key, LABELLED_ROWS))  # bounded above
+    known = labels.select(key, "good").dropna().groupBy(key).agg(F.min("good").alias("good"))
+    known = F.broadcast(bounded_sample(known, key, LABELLED_ROWS))  # bounded above
     viewed = materialize(with_views(docs, {key: F.col(key)}, text).drop("n_words"), "document-views")
-    labelled = viewed.join(known, key).select(F.col("good").cast("long").alias("good"), *VIEWS).toPandas()
+    labelled = viewed.join(known, key).select(F.xxhash64(key).alias("order"), F.col("good").cast("long").alias("good"), *VIEWS)
+    # Which rows are set aside must not depend on the order in which Spark returns them.
+    labelled = labelled.orderBy("order", *VIEWS).drop("order").toPandas()
     if len(labelled) < 8 or labelled["good"].nunique() < 2:
         mean = float(labelled["good"].mean()) if len(labelled) else 0.5
         return docs.select(key, F.lit(mean).alias("score"), F.lit(mean >= 0.5).alias("kept"))
