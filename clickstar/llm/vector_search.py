@@ -80,13 +80,14 @@ class Tree:
             waiting += [(child, rows[nearest == i]) for i, child in enumerate(node.children) if (nearest == i).any()]
         return out
 
-    def best_leaves(self, query: np.ndarray, count: int) -> list[int]:
-        """The ``count`` most promising leaves, best first."""
-        queue, found, number = [(0.0, 0, self.root)], [], 1
-        while queue and len(found) < count:
+    def best_leaves(self, query: np.ndarray, count: int, sizes: np.ndarray | None = None, rows: int = 0) -> list[int]:
+        """The ``count`` most promising leaves, best first, and more until they hold ``rows`` rows by their ``sizes``."""
+        queue, found, number, held = [(0.0, 0, self.root)], [], 1, 0
+        while queue and (len(found) < count or held < rows):
             _, _, node = heapq.heappop(queue)
             if node.leaf >= 0:
                 found.append(node.leaf)
+                held += 0 if sizes is None else int(sizes[node.leaf])
             for child in node.children:
                 heapq.heappush(queue, (-float(query @ child.centre), number, child))
                 number += 1
@@ -175,9 +176,14 @@ def nearest_vectors(
     asked = rows.where("is_query").select("id", "vector")
     visits = _calibrate(tree, rows, asked.orderBy(order, "id").limit(SAMPLE_QUERIES).toPandas(), k, recall)
 
+    held = np.zeros(tree.leaves, np.int64)
+    for leaf, n in rows.groupBy("leaf").count().collect():  # one row per leaf, whose number the sample bounds
+        held[leaf] = n
+
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            leaves = [tree.best_leaves(np.asarray(q, np.float64), visits) for q in batch["vector"]]
+            # One row more than wanted, since a query is no neighbour of itself.
+            leaves = [tree.best_leaves(np.asarray(q, np.float64), visits, held, k + 1) for q in batch["vector"]]
             yield batch.assign(leaf=leaves).explode("leaf").astype({"leaf": "int64"})
 
     wanted = asked.mapInPandas(visit, "id long, vector array<double>, leaf long")
