@@ -5,9 +5,8 @@ posteriors. Projected gradient descent then fits a rate to each document, so
 that the expected tokens of each domain come as close as possible to the
 targets. A rate is the number of times a document is expected in the mix.
 
-The rates are never stored: a document's rate follows from its posteriors and
-the steps taken so far, which are one number per domain, so each round is a
-single aggregation over the posteriors.
+Each round is a single aggregation over the posteriors, which gives the driver one
+number per domain.
 """
 
 from __future__ import annotations
@@ -18,12 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.llm.classifier import bounded_sample, fit, predict, scores, softmax, with_views
-from clickstar.session import materialize, read_table
+from clickstar.session import materialize, materialize_at, read_table, remove_scratch
 
 LABELLED_ROWS = 8000  # most labelled documents that the classifier learns from
 TARGETS = {"clean": 0.94, "poor": 0.05, "toxic": 0.01}
-ROUNDS = 20
-CLOSE_ENOUGH = 1e-3
+MAX_ROUNDS = 1000  # only against endless loops by rounding errors
+STORED_ROUNDS = 8  # after so many rounds the rates are stored, which keeps the plans short
+CLOSE_ENOUGH = 4e-4  # share of all tokens whose rate still moves
 
 
 def domain_posteriors(
@@ -52,43 +52,53 @@ def domain_posteriors(
     return predict(viewed, "posterior array<double>", score).withColumnRenamed("n_words", "tokens")
 
 
-def _rate(steps: list[np.ndarray], max_rate: float) -> Column:
-    """The rate after ``steps``, each kept between 0 and ``max_rate``."""
-    rate = F.lit(min(1.0, max_rate))
-    for step in steps:
-        move = sum((F.col("posterior")[i] * float(x) for i, x in enumerate(step)), F.lit(0.0))
-        rate = F.least(F.greatest(rate - move, F.lit(0.0)), F.lit(max_rate))
-    return rate
-
-
 def fit_rates(posteriors: DataFrame, targets: dict[str, float], max_rate: float = 1.0) -> DataFrame:
-    """Add ``rate``, from 0 to ``max_rate``, such that the expected domain tokens match ``targets`` best.
+    """Add ``rate``, from 0 to ``max_rate``, such that the expected domain tokens miss ``targets`` by the least squares.
 
     The order of ``targets`` is that of the posteriors. They are scaled so that
     the domain with the largest weight is used whole; one that holds less than
-    its share gives all it has. Documents without tokens count for nothing and
+    its share is wanted whole too. Documents without tokens count for nothing and
     get the rate of their posteriors.
+
+    Each round is one aggregation and a step down the gradient, kept between the
+    bounds. The step of a document is divided by the tokens of its domains, which
+    is always short enough, and carries on some of the last one. It ends when the
+    rates hardly move any more.
     """
     k = range(len(targets))
     tokens, p = F.col("tokens"), F.col("posterior")
-    sums = [F.sum(tokens * p[i]) for i in k] + [F.sum(tokens * p[i] * p[j]) for i in k for j in k]
-    row = np.array([x or 0.0 for x in posteriors.agg(*[c.alias(f"s{i}") for i, c in enumerate(sums)]).first()])
-    held, products = row[: len(k)], row[len(k) :].reshape(len(k), len(k))
+    held = np.array([x or 0.0 for x in posteriors.agg(*[F.sum(tokens * p[i]).alias(f"s{i}") for i in k]).first()])
     weights = np.array(list(targets.values()), float)
     main = int(np.argmax(weights))
     wanted = np.minimum(weights * held[main] / weights[main], held) * max_rate
-    inverse = np.linalg.pinv(products, rcond=1e-9)
-    steps: list[np.ndarray] = []
-    for _ in range(ROUNDS):
-        rate = _rate(steps, max_rate)
-        now = posteriors.agg(*[F.sum(tokens * p[i] * rate).alias(f"s{i}") for i in k]).first()
+
+    def of_domains(values: np.ndarray) -> Column:
+        return sum((p[i] * float(x) for i, x in enumerate(values)), F.lit(0.0))
+
+    start = F.lit(float(min(1.0, max_rate)))
+    rated, stored = posteriors.withColumns({"rate": start, "_before": start}), None
+    ahead, pace, missed_before = 0.0, 1.0, np.inf
+    for i in range(1, MAX_ROUNDS + 1):
+        point = F.col("rate") + (F.col("rate") - F.col("_before")) * ahead
+        sums = [F.sum(tokens * p[i] * point).alias(f"s{i}") for i in k]
+        *now, moved = rated.agg(*sums, F.sum(tokens * F.abs(F.col("rate") - F.col("_before"))).alias("moved")).first()
         missed = np.array([x or 0.0 for x in now]) - wanted
-        if np.abs(missed).sum() <= CLOSE_ENOUGH * max(wanted.sum(), 1.0):
-            break
-        steps.append(inverse @ missed)
-        if np.abs(steps[-1]).max() < CLOSE_ENOUGH:
+        if not missed.any() or (i > 2 and (moved or 0.0) <= CLOSE_ENOUGH * held.sum()):
             break
-    return posteriors.withColumn("rate", _rate(steps, max_rate))
+        if missed @ missed > missed_before:  # went too far: start again without a run-up
+            pace = 1.0
+        missed_before = missed @ missed
+        step = F.coalesce(F.try_divide(of_domains(missed), of_domains(held)), F.lit(0.0))
+        rate = F.least(F.greatest(point - step, F.lit(0.0)), F.lit(float(max_rate)))
+        rated = rated.withColumns({"rate": rate, "_before": F.col("rate")})
+        pace, last = (1 + np.sqrt(1 + 4 * pace**2)) / 2, pace
+        ahead = float((last - 1) / pace)
+        if i % STORED_ROUNDS == 0:
+            old = stored
+            rated, stored = materialize_at(rated, "rates")
+            if old:
+                remove_scratch(posteriors.sparkSession, old)
+    return rated.drop("_before")
 
 
 def mix_to_targets(
