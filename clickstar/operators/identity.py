@@ -36,17 +36,14 @@ def _first_id(user: str = USER) -> Column:
     return F.min(F.when(F.col(user).isNotNull(), F.struct(F.col("time"), F.col("event"), F.col(user).alias("id"))))
 
 
-def visitor_summary(rows: DataFrame, user: str = USER) -> DataFrame:
-    """One row per visitor with everything the repair steps need.
+# Facts about a visitor that can be put together from those of parts of its rows, each by its minimum or maximum.
+LEAST, GREATEST = ("_first_device", "_first_id", "_min_id"), ("_max_id", "_latest_known", "_latest_blank")
 
-    ``_first_device`` (first row with browser and os), ``_first_id`` (first
-    non-null id), ``_min_id``/``_max_id`` (a visitor is conflicted when they
-    differ) and ``_latest_id``: the id of the latest row once missing ids are
-    filled with the first id. Every aggregate is mergeable, so Spark combines
-    them map-side before the shuffle.
-    """
+
+def visitor_facts(rows: DataFrame, user: str = USER) -> DataFrame:
+    """One row per visitor with the facts of ``LEAST`` and ``GREATEST``."""
     has_id = F.col(user).isNotNull()
-    agg = rows.groupBy(VISITOR).agg(
+    return rows.groupBy(VISITOR).agg(
         _first_device().alias("_first_device"),
         _first_id(user).alias("_first_id"),
         F.min(user).alias("_min_id"),
@@ -54,6 +51,22 @@ def visitor_summary(rows: DataFrame, user: str = USER) -> DataFrame:
         F.max(F.when(has_id, F.struct(F.col("time"), F.col("event"), F.col(user).alias("id")))).alias("_latest_known"),
         F.max(F.when(~has_id, F.struct(F.col("time"), F.col("event")))).alias("_latest_blank"),
     )
+
+
+def merge_visitor_facts(facts: DataFrame) -> DataFrame:
+    """One row per visitor from facts gathered at different times; the order and repeats don't matter."""
+    merged = [F.min(c).alias(c) for c in LEAST] + [F.max(c).alias(c) for c in GREATEST]
+    return facts.groupBy(VISITOR).agg(*merged)
+
+
+def summarize_visitors(facts: DataFrame) -> DataFrame:
+    """What the repair steps need of each visitor.
+
+    ``_first_device`` (first row with browser and os), ``_first_id`` (first
+    non-null id), ``_min_id``/``_max_id`` (a visitor is conflicted when they
+    differ) and ``_latest_id``: the id of the latest row once missing ids are
+    filled with the first id.
+    """
     # Rows without an id are filled with the first id, so the latest filled row is
     # the greater of the latest identified row and the latest blank row carrying it.
     blank_filled = F.when(
@@ -65,7 +78,7 @@ def visitor_summary(rows: DataFrame, user: str = USER) -> DataFrame:
         ),
     )
     latest = F.greatest(F.col("_latest_known"), blank_filled)
-    return agg.select(
+    return facts.select(
         VISITOR,
         "_first_device",
         "_first_id",
@@ -75,6 +88,17 @@ def visitor_summary(rows: DataFrame, user: str = USER) -> DataFrame:
     )
 
 
+def visitor_summary(rows: DataFrame, user: str = USER) -> DataFrame:
+    """:func:`summarize_visitors` of ``rows``. Every aggregate is mergeable, so Spark combines them map-side."""
+    return summarize_visitors(visitor_facts(rows, user))
+
+
+def repair_values() -> Column:
+    """All that a visitor's summary puts into its rows; while it stays the same, so do they."""
+    latest = F.when(_conflicted(), F.col("_latest_id"))
+    return F.struct(F.col("_first_device.browser"), F.col("_first_device.os"), F.col("_first_id.id"), _conflicted(), latest)
+
+
 def _conflicted() -> Column:
     return F.coalesce(F.col("_min_id") < F.col("_max_id"), F.lit(False))
 

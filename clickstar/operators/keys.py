@@ -14,6 +14,15 @@ from clickstar.session import materialize
 _POSITION_BITS = 33
 
 
+def new_member_keys(members: DataFrame, order: Sequence[str], known: DataFrame | None) -> DataFrame:
+    """Number those ``members`` that ``known`` lacks, in ``order``, from the next free ``id`` on; all without ``known``."""
+    if known is None:
+        return dense_keys(members, order)
+    last = known.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    fresh = dense_keys(members.join(known.select(*order), list(order), "left_anti"), order)
+    return fresh.withColumn("id", F.col("id") + last)
+
+
 def dense_keys(df: DataFrame, order: Sequence[str], key: str = "id", partitions: int | None = None) -> DataFrame:
     """Number the rows of ``df`` 1, 2, 3, ... in ascending ``order`` (binary order for text).
 

@@ -40,14 +40,15 @@ log = logging.getLogger(__name__)
 CONFLICT_COLUMNS = ("_min_id", "_max_id", "_latest_id")
 
 
-def _extract(rows: DataFrame) -> DataFrame:
+def extract_ids(rows: DataFrame) -> DataFrame:
+    """Step 5."""
     return rows.withColumn("ha_user_id", extract_user_id("ha_user_id"))
 
 
 def _dedup_and_extract(spread: DataFrame) -> DataFrame:
     # The salt is a function of the row content, so it may join the dedup key:
     # the grouping then matches the partitioning and needs no further shuffle.
-    return _extract(spread.dropDuplicates([*schemas.RAW_COLUMNS, SALT]))
+    return extract_ids(spread.dropDuplicates([*schemas.RAW_COLUMNS, SALT]))
 
 
 def filled_events(
@@ -64,7 +65,12 @@ def filled_events(
     wins a conflict), so step 7 and the conflict reports are simple filters.
     """
     rows = blank_to_null(raw.select(*schemas.RAW_COLUMNS))
-    joined = with_visitor_summary(rows, list(schemas.RAW_COLUMNS), _dedup_and_extract, _extract, buckets=buckets)
+    joined = with_visitor_summary(rows, list(schemas.RAW_COLUMNS), _dedup_and_extract, extract_ids, buckets=buckets)
+    return fill_events(joined, country_codes, on_unknown=on_unknown)
+
+
+def fill_events(joined: DataFrame, country_codes: DataFrame, *, on_unknown: str = "label") -> DataFrame:
+    """Steps 3, 4 and 6 for deduplicated rows that carry their visitor's summary."""
     filled = joined.select(
         "event",
         "time",

@@ -20,27 +20,31 @@ from clickstar.functions.calendar import calendar_columns
 from clickstar.functions.devices import device_type
 from clickstar.operators.geo import country_attributes
 from clickstar.operators.holidays import flag_holidays
-from clickstar.operators.keys import dense_keys
+from clickstar.operators.keys import new_member_keys
 
 
-def dim_device(clean: DataFrame) -> DataFrame:
-    """Distinct complete (browser, os) pairs, compared exactly, with their device type."""
+def dim_device(clean: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Distinct complete (browser, os) pairs, compared exactly, with their device type.
+
+    Here and in the other dimensions, only the members that ``known`` lacks are
+    returned, with the ids that follow its greatest.
+    """
     pairs = clean.select("browser", "os").where(F.col("browser").isNotNull() & F.col("os").isNotNull()).distinct()
-    keyed = dense_keys(pairs, ["browser", "os"])
+    keyed = new_member_keys(pairs, ["browser", "os"], known)
     return keyed.select("id", "browser", "os", device_type("browser", "os").alias("device_type"))
 
 
-def dim_user(clean: DataFrame) -> DataFrame:
+def dim_user(clean: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Distinct non-null user ids as exact text ('007' and '7' differ)."""
     users = clean.select("ha_user_id").where(F.col("ha_user_id").isNotNull()).distinct()
-    return dense_keys(users, ["ha_user_id"]).select("id", "ha_user_id")
+    return new_member_keys(users, ["ha_user_id"], known).select("id", "ha_user_id")
 
 
-def dim_location(clean: DataFrame, country_codes: DataFrame) -> DataFrame:
+def dim_location(clean: DataFrame, country_codes: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Distinct countries with continent and official name ('Unknown' maps to itself)."""
     countries = clean.select("country").distinct()
     enriched = countries.join(country_attributes(country_codes), "country", "left")
-    keyed = dense_keys(enriched, ["country"])
+    keyed = new_member_keys(enriched, ["country"], known)
     return keyed.select(
         "id",
         "country",
@@ -55,12 +59,12 @@ def calendar_attributes(times: DataFrame) -> DataFrame:
     return times.select("time", *[cal[c].alias(c) for c in ("date", "month", "year", "quarter", "day")])
 
 
-def dim_event_date(clean: DataFrame, holiday_rules: DataFrame) -> DataFrame:
+def dim_event_date(clean: DataFrame, holiday_rules: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One member per distinct timestamp, with calendar parts and the holiday flag."""
     times = calendar_attributes(clean.select("time").distinct())
     days = flag_holidays(times.select("date").distinct(), holiday_rules).select("date", "is_holiday")
     flagged = times.join(days, "date", "left")
-    keyed = dense_keys(flagged, ["time"])
+    keyed = new_member_keys(flagged, ["time"], known)
     return keyed.select(*[f.name for f in schemas.EVENT_DATE.fields])
 
 
