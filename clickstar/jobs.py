@@ -20,7 +20,7 @@ from clickstar.functions.text import extract_user_id as extract_user_id_col
 from clickstar.functions.users import user_type
 from clickstar.operators import cleaning, filters, geo, holidays, identity, quality, windows
 from clickstar.plans import clean as clean_plan
-from clickstar.plans import refresh, reports, star, visits
+from clickstar.plans import daily, refresh, reports, star, visits
 from clickstar.session import materialize, read_table, scratch_path
 from clickstar.sources import delivery_store, event_store, exports, feed, stages
 from clickstar.streaming import arrivals
@@ -291,6 +291,13 @@ def build_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.build_report(star_tables(spark, root, "locations", "users"))
 
 
+def load_daily_increments(spark: SparkSession, root: str) -> DataFrame:
+    """Load the raw events day by day into star tables that grow, and return the fact table after the last day."""
+    store = daily.DailyStar(spark, scratch_path(spark, "daily-star"))
+    daily.load_days(store, _raw(spark, root), _countries(spark, root), _rules(spark, root))
+    return store.star()["events"]
+
+
 # --- fetch windows ----------------------------------------------------------------------
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,13 +144,13 @@ class DailyStar:
 
         known = {name: self._read(name, done).drop(BATCH) for name in star.LOOKUPS}
         new = {
-            "locations": star.dim_location(clean, country_codes, known["locations"]),
-            "device_details": star.dim_device(clean, known["device_details"]),
-            "users": star.dim_user(clean, known["users"]),
-            "event_date": star.dim_event_date(clean, holiday_rules, known["event_date"]),
+            "locations": lambda known: star.dim_location(clean, country_codes, known),
+            "device_details": lambda known: star.dim_device(clean, known),
+            "users": lambda known: star.dim_user(clean, known),
+            "event_date": lambda known: star.dim_event_date(clean, holiday_rules, known),
         }
-        for name, members in new.items():
-            self._write(name, batch, members)
+        with ThreadPoolExecutor(len(new)) as pool:  # the dimensions don't depend on each other
+            list(pool.map(lambda name: self._write(name, batch, new[name](known[name])), new))
         members = {name: self._read(name, [*done, batch]).drop(BATCH) for name in star.LOOKUPS}
         facts = self._write("events", batch, star.fact_rows(clean, members))
         require_clean(check_constraints({"events": facts, **members}))
