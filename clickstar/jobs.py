@@ -22,7 +22,7 @@ from clickstar.operators import cleaning, filters, geo, holidays, identity, qual
 from clickstar.plans import clean as clean_plan
 from clickstar.plans import daily, refresh, reports, star, visits
 from clickstar.session import materialize, read_table, scratch_path
-from clickstar.sources import delivery_store, event_store, exports, feed, stages
+from clickstar.sources import delivery_store, event_store, exports, feed, landings, stages
 from clickstar.streaming import arrivals
 
 log = logging.getLogger(__name__)
@@ -370,8 +370,16 @@ def failed_fetches(spark: SparkSession, root: str) -> DataFrame:
 
 def fetch_raw_windows(spark: SparkSession, root: str) -> DataFrame:
     """Land every window of the feed as raw-stage chunks and read the stage back."""
-    path = scratch_path(spark, "raw-stage")
-    return refresh.land_feed(spark, _feed(spark, root), path)
+    stage = landings.LandedFeed(spark, scratch_path(spark, "raw-stage"))
+    stage.land(_feed(spark, root))
+    return stage.rows()
+
+
+def track_landed_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Land the feed day by day and list what the raw stage then holds for every window."""
+    stage = landings.LandedFeed(spark, scratch_path(spark, "raw-stage"))
+    landings.land_by_day(stage, _feed(spark, root))
+    return stage.windows()
 
 
 def write_raw_windows(spark: SparkSession, root: str) -> DataFrame:

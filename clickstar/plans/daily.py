@@ -9,8 +9,8 @@ visitor (its first device or id, or the id that wins a conflict). So the store k
 - the star tables, to which a batch adds new dimension members and fact rows,
 - the visitors whose facts of earlier batches a batch replaced.
 
-Every batch adds a folder to each table. An empty marker file, written after the
-checks, makes them all visible at once. Nothing is rewritten, so keys never change.
+Every batch adds a part to each table; they all become visible at once, after the
+checks. Nothing is rewritten, so keys never change.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickstar import schemas
-from clickstar.operators.cleaning import blank_to_null, conform
+from clickstar.operators.cleaning import blank_to_null
 from clickstar.operators.identity import (
     VISITOR,
     keep_consistent,
@@ -37,7 +37,8 @@ from clickstar.operators.quality import check_constraints, require_clean
 from clickstar.operators.skew import join_per_key, spread_by_key
 from clickstar.plans import star
 from clickstar.plans.clean import extract_ids, fill_events
-from clickstar.session import hadoop_path, materialize
+from clickstar.session import materialize
+from clickstar.sources.versions import Parts
 
 log = logging.getLogger(__name__)
 
@@ -68,33 +69,17 @@ class DailyStar:
     """Star tables under ``root`` that grow batch by batch. One load runs at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _numbers(self, folder: str) -> list[int]:
-        files, path = hadoop_path(self.spark, f"{self.root}/{folder}")
-        names = [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
-        return sorted(int(name.removeprefix(f"{BATCH}=")) for name in names if name.startswith(f"{BATCH}="))
-
-    def batches(self) -> list[int]:
-        """Numbers of the batches that were loaded whole."""
-        return self._numbers("loaded")
+        self.parts = Parts(spark, root, BATCH)
 
     def _read(self, name: str, batches: Iterable[int]) -> DataFrame:
-        """The rows that ``batches`` added to a table, with the number of their batch."""
-        schema = T.StructType([*_TABLES[name].fields, T.StructField(BATCH, T.IntegerType())])
-        paths = [f"{self.root}/{name}/{BATCH}={n}" for n in batches]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*paths)
+        return self.parts.read(name, _TABLES[name], batches)
 
     def _write(self, name: str, batch: int, rows: DataFrame, *split: str) -> DataFrame:
-        conform(rows, _TABLES[name]).write.partitionBy(*split).parquet(f"{self.root}/{name}/{BATCH}={batch}")
-        return self._read(name, [batch]).drop(BATCH)
+        return self.parts.write(name, _TABLES[name], batch, rows, *split)
 
     def star(self) -> dict[str, DataFrame]:
         """The five star tables as of the last loaded batch."""
-        batches = self.batches()
+        batches = self.parts.done()
         tables = {name: self._read(name, batches).drop(BATCH) for name in star.LOOKUPS}
         replaced = self._read("replaced", batches).groupBy(VISITOR).agg(F.max(BATCH).alias("_since"))
         facts = self._read("events", batches).join(replaced, VISITOR, "left")
@@ -125,8 +110,8 @@ class DailyStar:
         fail, :class:`~clickstar.operators.quality.ConstraintViolation` is raised and
         all tables stay as they were.
         """
-        done = self.batches()
-        batch = max(self._numbers("rows"), default=0) + 1
+        done = self.parts.done()
+        batch = self.parts.next("rows")
         rows = self._write("rows", batch, self._unseen(raw, done).repartition("event_day"), "event_day")
         if rows.isEmpty():
             return None
@@ -154,9 +139,8 @@ class DailyStar:
         members = {name: self._read(name, [*done, batch]).drop(BATCH) for name in star.LOOKUPS}
         facts = self._write("events", batch, star.fact_rows(clean, members))
         require_clean(check_constraints({"events": facts, **members}))
-        files, marker = hadoop_path(self.spark, f"{self.root}/loaded/{BATCH}={batch}")
-        files.create(marker).close()
-        log.info("batch %d loaded into %s", batch, self.root)
+        self.parts.finish(batch)
+        log.info("batch %d loaded into %s", batch, self.parts.root)
         return batch
 
 

@@ -70,10 +70,10 @@ def test_a_repeated_batch_changes_nothing(spark, lookups, scratch):
     store = DailyStar(spark, scratch)
     for rows in DAYS[:2]:
         store.load(_raw(spark, rows), *lookups)
-    before, batches = {n: _sorted(t) for n, t in store.star().items()}, store.batches()
+    before, batches = {n: _sorted(t) for n, t in store.star().items()}, store.parts.done()
     assert store.load(_raw(spark, DAYS[0]), *lookups) is None
     assert store.load(_raw(spark, DAYS[1] * 3), *lookups) is None
-    assert store.batches() == batches and {n: _sorted(t) for n, t in store.star().items()} == before
+    assert store.parts.done() == batches and {n: _sorted(t) for n, t in store.star().items()} == before
 
 
 def test_only_changed_visitors_are_written_again(spark, lookups, scratch):

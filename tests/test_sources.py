@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickstar import schemas
 from clickstar.operators.quality import ConstraintViolation
-from clickstar.plans.refresh import land_feed
+from clickstar.sources.landings import WINDOWS, LandedFeed
 from clickstar.sources import event_store, exports, feed, json_files, stages
 from clickstar.sources.warehouse import Warehouse
 
@@ -194,16 +194,39 @@ def test_feed_extraction_and_landing(spark, scratch):
     assert sorted(r["fetch_id"] for r in extracted.collect()) == [1, 1, 3, 4, 4]
     failed = sorted(tuple(r) for r in feed.failed_fetches(responses).select("fetch_id", "reason", "refetched").collect())
     assert failed == [(2, "status", True), (5, "bad_body", True)]
-    landed = land_feed(spark, responses, os.path.join(scratch, "raw"))
+    stage = LandedFeed(spark, os.path.join(scratch, "raw"))
+    stage.land(responses)
+    landed = stage.rows()
     got = sorted((r["window_id"][:15], r["event"], r["time"]) for r in landed.collect())
     assert got == [
         ("20251220T000000", "edge", at(5)), ("20251220T000000", "view", at(1)),
         ("20251220T000500", "edge", at(5)), ("20251220T000500", "late", at(7) + dt.timedelta(milliseconds=250)),
     ]
-    resumed_path = os.path.join(scratch, "raw2")
-    land_feed(spark, responses.where(F.col("window_start") == w0), resumed_path)
-    resumed = land_feed(spark, responses, resumed_path, only_missing=True)
-    assert sorted(tuple(r) for r in resumed.collect()) == sorted(tuple(r) for r in landed.collect())
+    resumed = LandedFeed(spark, os.path.join(scratch, "raw2"))
+    first = resumed.land(responses.where(F.col("window_start") == w0))
+    resumed.land(responses)
+    assert sorted(tuple(r) for r in resumed.rows().collect()) == sorted(tuple(r) for r in landed.collect())
+    assert resumed.parts.read("windows", WINDOWS, resumed.parts.done()[-1:]).where(F.col("window_start") == w0).select("held_by").distinct().collect() == [(first,)]
+
+
+def test_list_of_landed_windows(spark, scratch):
+    w0, w1, w2, w3 = (T0 + dt.timedelta(minutes=5 * i) for i in range(4))
+    event, later = _body(("view", "2025-12-20 00:01:00", "a")), T0 + dt.timedelta(hours=3)
+    stage = LandedFeed(spark, os.path.join(scratch, "raw"))
+    morning = _feed(spark, [(1, "s", w0, w1, w1, 200, event), (2, "s", w1, w2, w2, 200, "{}"), (3, "s", w2, w3, w3, 503, "busy")])
+    stage.land(morning)
+    listed = {r["window_start"]: tuple(r)[3:] for r in stage.windows().collect()}
+    assert listed == {w0: (1, 1, "landed"), w1: (2, 0, "empty"), w2: (None, None, "failed")}
+    assert stage.land(morning) is None
+    # A later unusable fetch changes nothing; a later empty one removes the chunk.
+    assert stage.land(_feed(spark, [(4, "s", w0, w1, later, 500, "{}")])) is None
+    assert stage.rows().count() == 1
+    stage.land(_feed(spark, [(5, "s", w0, w1, later, 200, '{"data": []}'), (6, "s", w2, w3, later, 200, event)]))
+    listed = {r["window_start"]: tuple(r)[3:] for r in stage.windows().collect()}
+    assert listed == {w0: (5, 0, "empty"), w1: (2, 0, "empty"), w2: (6, 1, "landed")}
+    assert [r["window_id"][:15] for r in stage.rows().collect()] == ["20251220T001000"]
+    stage.clear()
+    assert stage.windows().count() == stage.rows().count() == 0
 
 
 def test_full_refresh_is_repeatable(spark, scratch):
