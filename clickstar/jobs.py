@@ -20,7 +20,7 @@ from clickstar.functions.text import extract_user_id as extract_user_id_col
 from clickstar.functions.users import user_type
 from clickstar.operators import cleaning, filters, geo, holidays, identity, quality, windows
 from clickstar.plans import clean as clean_plan
-from clickstar.plans import daily, refresh, reports, star, visits
+from clickstar.plans import active, daily, refresh, reports, star, visits
 from clickstar.session import materialize, read_table, scratch_path
 from clickstar.sources import delivery_store, event_store, exports, feed, landings, stages
 from clickstar.streaming import arrivals
@@ -183,6 +183,13 @@ def approx_visitors_per_country(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_visitors_per_country(clean_events(spark, root))
 
 
+def active_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Daily, weekly and monthly active visitors per country, from stored daily sketches."""
+    path = scratch_path(spark, "daily-visitors")
+    active.store_daily_visitors(clean_events(spark, root), path)
+    return active.active_visitors(spark, path)
+
+
 def sessionize_visits(spark: SparkSession, root: str) -> DataFrame:
     """Each visitor's clean events grouped into visits, split by 30 minutes of inactivity."""
     return visits.sessionize_visits(clean_events(spark, root))

@@ -61,6 +61,18 @@ landed AS (
 
 FETCH_RAW_WINDOWS = LANDED_CTE + "\nSELECT * FROM landed"
 
+# What the raw stage holds for every window after all fetches.
+TRACK_LANDED_WINDOWS = LANDED_CTE + """,
+landed_counts AS (SELECT source, window_id, count(*) AS n FROM landed GROUP BY ALL)
+SELECT w.source, w.window_start, w.window_end, f.fetch_id,
+       CASE WHEN f.fetch_id IS NOT NULL THEN coalesce(c.n, 0) END AS nevents,
+       CASE WHEN f.fetch_id IS NULL THEN 'failed' WHEN c.n IS NULL THEN 'empty' ELSE 'landed' END AS state
+FROM (SELECT DISTINCT source, window_start, window_end FROM feed_responses) w
+LEFT JOIN latest_fetch f USING (source, window_start, window_end)
+LEFT JOIN landed_counts c ON c.source = w.source
+    AND c.window_id = strftime(w.window_start, '%Y%m%dT%H%M%S') || '_' || strftime(w.window_end, '%Y%m%dT%H%M%S')
+"""
+
 # The queryable store: distinct typed envelope rows with a complete key.
 STORE_CTE = f"""
 WITH store AS (

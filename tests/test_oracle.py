@@ -67,6 +67,7 @@ CASES = {
     "extract_windows": source_sql.EXTRACT_WINDOWS,
     "failed_fetches": source_sql.FAILED_FETCHES,
     "fetch_raw_windows": source_sql.FETCH_RAW_WINDOWS,
+    "track_landed_windows": source_sql.TRACK_LANDED_WINDOWS,
     "serve_event_requests": source_sql.SERVE_EVENT_REQUESTS,
     "query_events": source_sql.QUERY_EVENTS,
     "rejected_requests": source_sql.REJECTED_REQUESTS,
