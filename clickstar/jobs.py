@@ -463,10 +463,10 @@ def count_request_matches(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_event_store(spark: SparkSession, root: str) -> DataFrame:
     """Merge the envelopes into an event store day by day and return each event as last delivered."""
-    envelopes, path = _envelopes(spark, root), scratch_path(spark, "delivery-store")
+    envelopes, store = _envelopes(spark, root), delivery_store.DeliveryStore(spark, scratch_path(spark, "delivery-store"))
     for day in delivery_store.delivery_days(envelopes):
-        delivery_store.merge_deliveries(envelopes, day, path)
-    return delivery_store.read_latest_events(spark, path)
+        store.merge(envelopes, day)
+    return store.read()
 
 
 def rejected_requests(spark: SparkSession, root: str) -> DataFrame:

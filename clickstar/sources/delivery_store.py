@@ -1,9 +1,9 @@
 """A queryable event store kept current from the feed, one day of deliveries at a time.
 
-Each day's envelopes are stored in a folder of their own, split by event day.
-Merging a day again replaces just that folder, and the days may come in any
-order: a reader takes the latest delivery of each event, from the event days it
-asks for. Envelopes that cannot become events are set aside with the reason.
+The store holds one row per event, as last delivered, in folders by event day. A merge
+rewrites only the days that its deliveries have events of, each into a new folder, and
+then switches to them all at once. Envelopes that cannot become events are set aside
+with the reason. The days may be merged in any order, and again.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ from pyspark.sql import types as T
 from clickstar import schemas
 from clickstar.operators.filters import filter_time_range, ntz_literal
 from clickstar.operators.quality import quarantine_feed_rows
+from clickstar.sources.versions import Parts
 from clickstar.streaming.arrivals import is_accepted, typed_with_arrival
 
 STORED = T.StructType([*schemas.RAW.fields, T.StructField("received_at", T.TimestampNTZType())])
-_STORED_DAYS = T.StructType(
-    [*STORED.fields, T.StructField("event_day", T.DateType()), T.StructField("received_day", T.DateType())]
-)
+_STORED_DAYS = T.StructType([*STORED.fields, T.StructField("event_day", T.DateType())])
+# Which merge wrote the current rows of each event day.
+_DAYS = T.StructType([T.StructField("event_day", T.DateType()), T.StructField("held_by", T.IntegerType())])
 
 
 def latest_deliveries(rows: DataFrame) -> DataFrame:
@@ -42,21 +43,48 @@ def delivery_days(envelopes: DataFrame) -> list[dt.date]:
     return sorted(row.day for row in days.dropna().collect())
 
 
-def merge_deliveries(envelopes: DataFrame, day: dt.date, path: str) -> None:
-    """Merge the envelopes received on ``day`` into the store at ``path``."""
-    batch = envelopes.where(F.to_date(F.col("received_at").cast("timestamp_ntz")) == F.lit(day))
-    events = latest_deliveries(typed_with_arrival(batch).where(is_accepted()))
-    by_day = events.withColumn("event_day", F.to_date("time")).hint("rebalance", "event_day")
-    by_day.write.mode("overwrite").partitionBy("event_day").parquet(f"{path}/events/received_day={day}")
-    quarantine_feed_rows(batch).write.mode("overwrite").parquet(f"{path}/quarantine/received_day={day}")
-
-
-def read_latest_events(spark: SparkSession, path: str, start: str | None = None, end: str | None = None) -> DataFrame:
-    """The stored events, each as last delivered; with a period, only its event days are read."""
-    if (start is None) != (end is None):
-        raise ValueError("a period needs both a start and an end")
-    stored = spark.read.schema(_STORED_DAYS).parquet(f"{path}/events")
-    if start is not None:
-        days = F.col("event_day").between(F.to_date(ntz_literal(start)), F.to_date(ntz_literal(end)))
-        stored = filter_time_range(stored.where(days), start, end)
-    return latest_deliveries(stored)
+class DeliveryStore:
+    """The events under ``root``. One merge runs at a time."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.parts = Parts(spark, root, "merge")
+
+    def _held_by(self) -> dict[dt.date, int]:
+        """One entry per event day."""
+        return dict(map(tuple, self.parts.read("days", _DAYS, self.parts.done()[-1:]).drop("merge").collect()))
+
+    def _days(self, days: dict[dt.date, int]) -> DataFrame:
+        """The rows of some event days, each from the merge that wrote it last."""
+        paths = [f"{self.parts.path('events', merge)}/event_day={day}" for day, merge in sorted(days.items())]
+        if not paths:
+            return self.parts.spark.createDataFrame([], STORED)
+        return self.parts.spark.read.schema(STORED).parquet(*paths)
+
+    def merge(self, envelopes: DataFrame, day: dt.date) -> None:
+        """Merge the envelopes received on ``day``."""
+        spark, start = self.parts.spark, ntz_literal(f"{day} 00:00:00")
+        received = F.col("received_at").cast("timestamp_ntz")
+        batch = envelopes.where((received >= start) & (received < start + F.expr("INTERVAL 1 DAY")))
+        quarantine_feed_rows(batch).write.mode("overwrite").parquet(f"{self.parts.root}/quarantine/received_day={day}")
+        events = latest_deliveries(typed_with_arrival(batch).where(is_accepted()))
+        days, held = [r[0] for r in events.select(F.to_date("time")).distinct().collect()], self._held_by()
+        if not days:
+            return
+        stored = self._days({d: held[d] for d in days if d in held})
+        merged = latest_deliveries(events.unionByName(stored)).withColumn("event_day", F.to_date("time"))
+        number = self.parts.next("events")
+        by_day = merged.hint("rebalance", "event_day").sortWithinPartitions("event_day", "event", "time")
+        self.parts.write("events", _STORED_DAYS, number, by_day, "event_day")
+        listed = sorted((held | dict.fromkeys(days, number)).items())
+        self.parts.write("days", _DAYS, number, spark.createDataFrame(listed, _DAYS).coalesce(1))
+        self.parts.finish(number)
+
+    def read(self, start: str | None = None, end: str | None = None) -> DataFrame:
+        """The stored events; with a period, both ends included, only its event days are read."""
+        if (start is None) != (end is None):
+            raise ValueError("a period needs both a start and an end")
+        held = self._held_by()
+        if start is None:
+            return self._days(held)
+        first, last = (dt.date.fromisoformat(bound[:10]) for bound in (start, end))
+        return filter_time_range(self._days({d: n for d, n in held.items() if first <= d <= last}), start, end)

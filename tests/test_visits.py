@@ -88,19 +88,27 @@ def test_merging_days_again_or_in_another_order_changes_nothing(spark, envelopes
     days = delivery_store.delivery_days(envelopes)
     assert days == [dt.date(2026, 1, 2), dt.date(2026, 1, 3)]
     for order in (days, [*reversed(days), days[0]]):
-        path = scratch_path(spark, "delivery-test")
+        store = delivery_store.DeliveryStore(spark, scratch_path(spark, "delivery-test"))
         for day in order:
-            delivery_store.merge_deliveries(envelopes, day, path)
-        found = sorted((r.time, r.ha_user_id) for r in delivery_store.read_latest_events(spark, path).collect())
+            store.merge(envelopes, day)
+        found = sorted((r.time, r.ha_user_id) for r in store.read().collect())
         assert found == [(at("01 10:00:00"), None), (at("02 10:00:00"), "8")]
-        assert [r.time_text for r in spark.read.parquet(f"{path}/quarantine").collect()] == ["not a time"]
+        assert [r.time_text for r in spark.read.parquet(f"{store.parts.root}/quarantine").collect()] == ["not a time"]
+
+
+def test_a_merge_rewrites_only_its_event_days(spark, envelopes):
+    store = delivery_store.DeliveryStore(spark, scratch_path(spark, "delivery-test"))
+    first, second = delivery_store.delivery_days(envelopes)
+    store.merge(envelopes.where("properties.time != '2026-01-01 10:00:00'"), second)
+    files = set(store.read().inputFiles())
+    store.merge(envelopes, first)
+    assert files < set(store.read().inputFiles())
 
 
 def test_a_period_reads_only_its_event_days(spark, envelopes):
-    path = scratch_path(spark, "delivery-test")
+    store = delivery_store.DeliveryStore(spark, scratch_path(spark, "delivery-test"))
     for day in delivery_store.delivery_days(envelopes):
-        delivery_store.merge_deliveries(envelopes, day, path)
-    found = delivery_store.read_latest_events(spark, path, "2026-01-02 00:00:00", "2026-01-02 12:00:00")
+        store.merge(envelopes, day)
+    found = store.read("2026-01-02 00:00:00", "2026-01-02 12:00:00")
     assert [r.time for r in found.collect()] == [at("02 10:00:00")]
-    plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(event_day" in plan
+    assert all("event_day=2026-01-02" in path for path in found.inputFiles())
