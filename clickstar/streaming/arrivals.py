@@ -15,6 +15,7 @@ from clickstar.operators.filters import ntz_literal
 from clickstar.sources.feed import usable
 
 WINDOW = "5 minutes"
+GRACE = "5 minutes"
 
 
 def typed_with_arrival(envelopes: DataFrame) -> DataFrame:
@@ -43,14 +44,17 @@ def event_window_start(time: str = "time") -> Column:
     return F.window(time, WINDOW).start.cast("timestamp_ntz")
 
 
-def late_arrivals_by_window(envelopes: DataFrame, grace: str = "5 minutes") -> DataFrame:
-    """Per five-minute event-time window: accepted events, and those first received
-    more than ``grace`` after the window closed (they missed its fetch)."""
+def is_late(grace: str = GRACE) -> Column:
+    """True for a row first received more than ``grace`` after its window closed: it missed the window's fetch."""
+    return F.col("received_at") > F.col("window_start") + F.expr(f"INTERVAL {WINDOW}") + F.expr(f"INTERVAL {grace}")
+
+
+def late_arrivals_by_window(envelopes: DataFrame, grace: str = GRACE) -> DataFrame:
+    """Per five-minute event-time window: accepted events, and the late ones among them."""
     rows = first_arrivals(envelopes).withColumn("window_start", event_window_start())
-    deadline = F.col("window_start") + F.expr(f"INTERVAL {WINDOW}") + F.expr(f"INTERVAL {grace}")
     return rows.groupBy("window_start").agg(
         F.count(F.lit(1)).cast("long").alias("nevents"),
-        F.count_if(F.col("received_at") > deadline).cast("long").alias("nlate"),
+        F.count_if(is_late(grace)).cast("long").alias("nlate"),
     )
 
 

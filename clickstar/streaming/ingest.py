@@ -71,6 +71,14 @@ class StreamPaths:
     def counted(self) -> str:
         return f"{self.root.rstrip('/')}/counted"
 
+    @property
+    def seen(self) -> str:
+        return f"{self.root.rstrip('/')}/seen"
+
+    @property
+    def refetches(self) -> str:
+        return f"{self.root.rstrip('/')}/refetches"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/_checkpoints/{name}"
 
@@ -115,6 +123,20 @@ def _start(writer, trigger_once: bool, processing_time: str) -> StreamingQuery:
     return writer.start()
 
 
+def start_batches(
+    stream: DataFrame,
+    paths: StreamPaths,
+    name: str,
+    handle: Callable[[DataFrame, int, StreamPaths], None],
+    available_now: bool,
+    processing_time: str,
+) -> StreamingQuery:
+    """Start a query that hands every micro-batch and its number to ``handle``."""
+    writer = stream.writeStream.option("checkpointLocation", paths.checkpoint(name))
+    writer = writer.foreachBatch(lambda batch, batch_id: handle(batch, batch_id, paths))
+    return _start(writer, available_now, processing_time)
+
+
 def start_ingest(
     spark: SparkSession,
     paths: StreamPaths,
