@@ -1,10 +1,11 @@
 """Finding personal data, and the terms that give it away.
 
 Patterns find e-mail addresses, network addresses, card numbers and phone
-numbers. A term can disclose them too, such as a nickname that stands beside
-the same address again and again. The corpus tells which: a term's disclosure
-is the share of the documents holding it in which it stands near one entity.
-Terms that pass the threshold are treated like the data they reveal.
+numbers. A term can disclose them too, such as a nickname used wherever one
+address occurs, be it at the other end of the text. The corpus tells which:
+from how many documents hold a term, and how many of these an entity too,
+follows how much information about the entity the term leaves open. Terms that
+leave next to none are treated like the data they reveal.
 """
 
 from __future__ import annotations
@@ -23,18 +24,17 @@ KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # A match can only begin where digits do, which spares long runs of digits being searched from each of them.
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 _LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
 _WORD = re.compile(r"[^\W\d_]{2,}")
 
-NEAR_WORDS = 5
-NEAR_CHARS = 200
 MIN_CONTEXTS = 3
 MIN_VARIETY = 0.5
-MIN_DISCLOSURE = 0.5
+MAX_BITS_LEFT = 1.0  # what may be unknown of an entity, given a term that discloses it
 
 Span = tuple[str, int, int]
 
@@ -85,39 +85,61 @@ def find_personal_data(text: str | None) -> list[Span]:
     return spans
 
 
-def _near(text: str, start: int, end: int) -> list[str]:
-    """The closest words before and after a span, in lower case."""
-    before = _WORD.findall(text, max(0, start - NEAR_CHARS), start)[-NEAR_WORDS:]
-    after = _WORD.findall(text, end, end + NEAR_CHARS)[:NEAR_WORDS]
-    return [w.lower() for w in before + after]
+def _contexts(text: str) -> dict[str, str]:
+    """The words of a text outside its personal data, in lower case, each with its neighbours where it stands first."""
+    parts, done = [], 0
+    for _, start, end in sorted(find_personal_data(text), key=lambda span: span[1]):
+        parts.append(text[done : max(start, done)])
+        done = max(end, done)
+    words = [m[0].lower() for m in _WORD.finditer(" ".join([*parts, text[done:]]))]
+    around = ["", *words, ""]
+    return {w: f"{around[i]} {around[i + 2]}" for i, w in reversed(list(enumerate(words)))}
 
 
-def disclosing_terms(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``terms``: for each document the words in it that disclose an entity somewhere in the corpus.
+def _recurring_entities(texts: DataFrame) -> DataFrame:
+    """``same`` and ``entity`` for the entities that occur in at least ``MIN_CONTEXTS`` different texts."""
 
-    A term counts when it stands near the same entity in at least
-    ``MIN_CONTEXTS`` different surroundings, and these are not mostly repeats of
-    one passage. Documents with the same text count once, so copies neither make
-    a term suspect nor clear it. Documents without such terms have no row.
-    """
-    docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = zip(batch["same"], batch["text"], strict=True)
+            found = {(same, value[start:end]) for same, value in rows for _, start, end in find_personal_data(value)}
+            yield pd.DataFrame(list(found), columns=["same", "entity"])
+
+    held = materialize(texts.mapInPandas(find, "same long, entity string").distinct(), "entities")
+    often = held.groupBy("entity").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_CONTEXTS)
+    return materialize(held.join(often.select("entity"), "entity", "left_semi"), "recurring-entities")
+
+
+def _terms_beside(texts: DataFrame, entities: DataFrame) -> DataFrame:
+    """``entity``, ``term``, and in how many texts they occur ``together``, in how many ``contexts`` of the term."""
 
-    def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = set()
             for same, value in zip(batch["same"], batch["text"], strict=True):
-                for _, start, end in find_personal_data(value):
-                    near = _near(value, start, end)
-                    rows.update((same, value[start:end], term, " ".join(near)) for term in near)
-            yield pd.DataFrame(list(rows), columns=["same", "entity", "term", "context"])
-
-    near = docs.select(F.xxhash64("text").alias("same"), "text")
-    near = near.mapInPandas(contexts, "same long, entity string, term string, context string")
-    near = (
-        near.groupBy("entity", "term")
-        .agg(F.count_distinct("same").alias("together"), F.count_distinct("context").alias("contexts"))
-        .where((F.col("contexts") >= MIN_CONTEXTS) & (F.col("contexts") >= MIN_VARIETY * F.col("together")))
+                found = _contexts(value)
+                yield pd.DataFrame({"same": same, "term": list(found.keys()), "context": list(found.values())})
+
+    holding = texts.join(entities.select("same").distinct(), "same", "left_semi")
+    terms = holding.mapInPandas(words, "same long, term string, context string")
+    return terms.join(entities, "same").groupBy("entity", "term").agg(
+        F.count_distinct("same").alias("together"), F.count_distinct("context").alias("contexts")
     )
+
+
+def disclosing_terms(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key`` and ``terms``: for each document the words in it that disclose an entity somewhere in the corpus.
+
+    A term discloses an entity when knowing that a text holds it leaves at most
+    ``MAX_BITS_LEFT`` bits unknown about the entity being there too. The two must
+    occur together in at least ``MIN_CONTEXTS`` different surroundings of the term
+    that are not mostly repeats of one passage. Documents with the same text count
+    once, so copies neither make a term suspect nor clear it. Documents without such
+    terms have no row.
+    """
+    docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    texts = docs.where("text is not null").select(F.xxhash64("text").alias("same"), "text")
+    near = _terms_beside(texts, _recurring_entities(texts))
+    near = near.where((F.col("contexts") >= MIN_CONTEXTS) & (F.col("contexts") >= MIN_VARIETY * F.col("together")))
     suspects = materialize(near.groupBy("term").agg(F.max("together").alias("together")), "suspect-terms")
     if suspects.isEmpty():
         return docs.select(F.col("id").alias(key), F.array().cast("array<string>").alias("terms")).limit(0)
@@ -130,7 +152,7 @@ def disclosing_terms(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     held_once = docs.select("id", "text", same).join(copied, "same", "left").where("first is null or first = id").select(words)
     # Counted before the suspects are looked up: frequent words, which disclose nothing, never meet their documents.
     holders = held_once.groupBy("term").agg(F.count(F.lit(1)).alias("holders")).join(suspects, "term")
-    disclosing = holders.where(F.col("together") / F.col("holders") >= MIN_DISCLOSURE).select("term")
+    disclosing = holders.where(F.log2(F.col("holders") / F.col("together")) <= MAX_BITS_LEFT).select("term")
     found = held.join(materialize(disclosing, "disclosing-words"), "term", "left_semi")
     found = found.groupBy("id").agg(F.sort_array(F.collect_set("term")).alias("terms"))
     return found.withColumnRenamed("id", key)
