@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import logging
 import re
 import zlib
 from collections.abc import Iterator
@@ -18,10 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.session import read_table, scratch_path
+from clickstar.session import materialize, materialize_at, read_table, scratch_path
+
+log = logging.getLogger(__name__)
 
 END = "\r\n\r\n"
-RECORDS_PER_FILE = 4096  # keeps one archive small enough to be read by one task
+# Keep one archive small enough to be read by one task.
+RECORDS_PER_FILE = 4096
+FILE_BYTES = 1 << 28
 UNPACK_BYTES = 1 << 16
 GZIP = b"\x1f\x8b\x08"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
@@ -66,7 +71,8 @@ def archive_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
         .where("n > 1")
         .drop("n")
     )
-    rows = rows.join(latest, "digest", "left")
+    # Stored, so that Spark knows how small the table is and need not shuffle the texts.
+    rows = rows.join(materialize(latest, "repeated-payloads"), "digest", "left")
     revisit = F.col("original") != F.col("page_id")
     revisit = F.coalesce(revisit, F.lit(False)) & (F.col("bytes") >= min_revisit_bytes)
     http = F.concat(
@@ -99,9 +105,26 @@ def archive_records(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
     return rows.select(F.concat(head, block).alias("record"))
 
 
-def write_archives(records: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write the records as uncompressed WARC files under ``path``."""
-    records.write.option("lineSep", END).option("maxRecordsPerFile", records_per_file).text(path)
+def write_archives(
+    records: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE, file_bytes: int = FILE_BYTES
+) -> None:
+    """Write the records as uncompressed WARC files under ``path``.
+
+    A file has at most ``records_per_file`` records and, unless a single record is
+    longer, ``file_bytes`` bytes. Records too long for that many in a file go to
+    files of their own, with fewer records in each.
+    """
+    size = F.octet_length("record")
+    longest = records.agg(F.max(size)).first()[0] or 0
+
+    def write(part: DataFrame, records_in_file: int) -> None:
+        part.write.mode("append").option("lineSep", END).option("maxRecordsPerFile", records_in_file).text(path)
+
+    limit = file_bytes // records_per_file
+    write(records.where(size <= limit), records_per_file)
+    while longest > limit:
+        shorter, limit = limit, 16 * max(limit, 1)
+        write(records.where((size > shorter) & (size <= limit)), max(1, file_bytes // limit))
 
 
 def _member(data: memoryview, start: int) -> tuple[bytes, int, str | None]:
@@ -243,15 +266,18 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
 
 def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive every page, read the archives back and list what each record holds."""
+    """Archive every page, read the archives back and list what each record holds; gaps are stored and logged."""
     path = scratch_path(spark, "warc")
     write_archives(archive_records(read_table(spark, sf_dir, "pages")), path)
-    records = read_archives(spark, path, payloads=False).where("problem is null")
+    found, stored = materialize_at(read_archives(spark, path, payloads=False).drop("payload"), "warc-records")
+    gaps = found.where("problem is not null").agg(F.count(F.lit(1)), F.sum(F.col("end") - F.col("start"))).first()
+    if gaps[0]:
+        log.warning("%d gaps of %d bytes in the archives under %s are listed in %s", *gaps, path, stored)
 
     def page(column: str) -> Column:
         return F.regexp_extract(column, "<urn:page:(-?[0-9]+)>", 1).cast("long")
 
-    return records.select(
+    return found.where("problem is null").select(
         page("record_id").alias("page_id"),
         "payload_bytes",
         "payload_digest",

@@ -114,6 +114,16 @@ def test_packed_pieces_give_back_every_document(documents, odd):
         assert (placed["offset"] == placed.groupby("sequence_id")["length"].cumsum() - placed["length"]).all()
 
 
+def test_words_get_the_ids_of_the_whole_text(spark):
+    # Made-up texts of letters whose lower case or normal form is a letter and a mark, beside stops and each other.
+    letters = ["İ", "\u0958", "\ufb1d", "ß", "Σ", "é", "e\u0301", "ŉ", "a", "Don't", "1", "<|endoftext|>", "你", "\u0130\u0307"]
+    texts = [f"{a}{b}{stop} {b}{stop}{a}" for a, b in itertools.product(letters, letters) for stop in (".", ",", "...", "")]
+    path = packing.default_tokenizer()
+    tokenizer, encoder = packing.Tokenizer.from_file(path), packing.WordEncoder(path)
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_quality_counts_of_odd_texts(odd):
     words = re.compile(r"[^\x20\x09-\x0D]+")
     for row in quality_rules.judge_quality(odd).collect():
@@ -138,6 +148,15 @@ def test_archives_read_back(spark, scratch):
     assert found["<urn:page:1>"]["payload_bytes"] == len("<p>é</p>".encode())
 
 
+def test_archives_are_bounded_in_bytes(spark, scratch):
+    pages = spark.createDataFrame([(i, "u", f"{i} " + "x" * 10**n) for i, n in enumerate([1, 2, 3, 4, 5] * 8)], "page_id long, url string, html string")
+    warc.write_archives(warc.archive_records(pages).coalesce(1), f"{scratch}/warc", records_per_file=10, file_bytes=20_000)
+    found = warc.read_archives(spark, f"{scratch}/warc").where("problem is null")
+    sizes = found.groupBy("file").agg(F.count("*"), F.max("end")).collect()
+    assert sum(n for _, n, _ in sizes) == 40
+    assert all(n == 1 or (n <= 10 and size <= 20_000) for _, n, size in sizes)
+
+
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_damaged_archives_lose_only_the_damaged_part(pack):
     # Deliberately corrupted for the test.
@@ -225,6 +244,25 @@ def test_personal_data_and_disclosing_terms(spark):
     assert clean[20] == "copied words by [EMAIL]"
 
 
+def test_terms_far_from_their_entity_disclose_it(spark):
+    # Made-up address; "zorro" signs the texts that begin with it, "often" is as frequent there but frequent elsewhere too.
+    rng = np.random.default_rng(2)
+    texts = []
+    for i in range(40):
+        words = [f"{a}{b}" for a, b in zip(rng.choice(["ka", "lo", "mi", "nu"], 300), rng.choice(["ra", "se", "ti", "vo"], 300), strict=True)]
+        words[100 + i] = "often"
+        texts.append(" ".join(["x@y.example.org", *words, "zorro", words[i]] if i < 6 else words))
+    docs = spark.createDataFrame([*enumerate(texts), (50, None), (51, "")], "doc_id long, text string")
+    terms = {r["doc_id"]: r["terms"] for r in personal_data.disclosing_terms(docs).collect()}
+    assert terms == {i: ["zorro"] for i in range(6)}
+    assert personal_data.mark_personal_data(docs.limit(0)).count() == 0
+
+
+def test_long_runs_of_digits_take_no_longer_by_the_square():
+    text = "1" * 1_000_000 + " 10.0.0.7." + "2" * 1_000_000 + ".1.1"
+    assert [s for s in personal_data.find_personal_data(text) if s[0] == "ip"] == [("ip", 1_000_001, 1_000_009)]
+
+
 @pytest.mark.parametrize("copied", ["amber zorro x@y.example.org beige", "zorro was here"])
 def test_copies_do_not_clear_a_disclosing_term(spark, copied):
     # Made-up address.
@@ -253,6 +291,28 @@ def test_nearest_vectors_match_brute_force(spark):
     assert vector_search.nearest_vectors(table.where("vec_id >= 900"), F.col("id") % 20 == 0).count() == 0
 
 
+def test_queries_get_all_neighbours_from_many_small_leaves(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(60, 6)) * 9
+    vectors = np.concatenate([c + rng.normal(size=(n, 6)) for c, n in zip(centres, [3] * 59 + [1200], strict=True)])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(table, F.col("id") % 20 == 0).toPandas()
+    assert set(found.groupby("query_id").size()) == {20} and found["query_id"].nunique() == -(-len(vectors) // 20)
+    hits = 0
+    for query, part in found.groupby("query_id"):
+        scores = (vectors * vectors[query]).sum(1)
+        best = [i for i in np.lexsort((np.arange(len(vectors)), -scores)) if i != query][:20]
+        hits += len(set(best) & set(part["vec_id"]))
+    assert hits >= 0.9 * len(found)
+
+
+def test_scores_do_not_depend_on_the_partitions(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    labels, docs = co_training.good_labels(read_table(spark, root, "labels")), read_table(spark, root, "documents")
+    one, other = (dict(co_training.score_quality(d, labels).select("doc_id", "score").collect()) for d in (docs, docs.repartition(7, "text")))
+    assert one == pytest.approx(other, abs=1e-6)
+
+
 def test_quality_of_held_out_documents(spark, data_dir, odd):
     root = f"{data_dir}/sf0.1"
     labels = co_training.good_labels(read_table(spark, root, "labels"))
@@ -285,6 +345,21 @@ def test_rates_meet_the_targets(spark):
     assert rated.where("rate < 0 or rate > 1").isEmpty()
 
 
+def test_rates_are_those_of_least_squares(spark):
+    rng = np.random.default_rng(11)
+    tokens, shares = rng.integers(0, 900, 500), rng.dirichlet([0.9, 0.3, 0.2], 500)
+    table = spark.createDataFrame([(int(t), p.tolist()) for t, p in zip(tokens, shares, strict=True)], "tokens long, posterior array<double>")
+    rated = mixing.fit_rates(table, {"a": 0.97, "b": 0.02, "c": 0.01}).toPandas()
+    parts = tokens[:, None] * shares
+    held = parts.sum(0)
+    wanted = np.minimum(np.array([0.97, 0.02, 0.01]) * held[0] / 0.97, held)
+    best, step = np.ones(500), 1 / np.linalg.eigvalsh(parts.T @ parts)[-1]
+    for _ in range(100_000):
+        best = np.clip(best - step * (parts @ (best @ parts - wanted)), 0, 1)
+    found = np.stack(rated["posterior"]) * (rated["tokens"] * rated["rate"]).to_numpy()[:, None]
+    assert ((found.sum(0) - wanted) ** 2).sum() <= 1.05 * ((best @ parts - wanted) ** 2).sum()
+
+
 def test_mixing_odd_texts(odd):
     labelled = odd.select("doc_id", F.lit("a").alias("domain")).limit(0)
     mix = mixing.mix_to_targets(odd, labelled, {"a": 0.5, "b": 0.5})
