@@ -9,6 +9,7 @@ selection that comes closest to filling it.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -31,6 +32,15 @@ _STOPS = ".,"
 _ID_BYTES = 4
 
 
+def _stays_letters(word: str) -> bool:
+    """True if a word is made of letters and still is when normalised and in lower case.
+
+    Some letters become a letter and a combining mark, which a tokenizer joins to
+    the punctuation that follows.
+    """
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit integers, looked up word by word.
 
@@ -50,7 +60,7 @@ class WordEncoder:
         self._known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _store(self, words: list[str], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         data = ids.tobytes()
@@ -59,8 +69,9 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         stems = {w: w[:-1] if w[-1:] in _STOPS else w for w in words}
-        letters = list({stem for stem in stems.values() if stem.isalpha()}.difference(self._known))
-        others = [w for w, stem in stems.items() if not stem.isalpha()]
+        alphabetic = {stem for stem in set(stems.values()) if _stays_letters(stem)}
+        letters = list(alphabetic.difference(self._known))
+        others = [w for w, stem in stems.items() if stem not in alphabetic]
         for i in range(0, len(letters), _WORDS_AT_ONCE):
             part = letters[i : i + _WORDS_AT_ONCE]
             ids = self._ids(" ".join(part))
@@ -88,6 +99,10 @@ class WordEncoder:
         for words in split:
             yield b"".join(map(self._known.__getitem__, words))
 
+    def forget(self) -> None:
+        """Drop the words learned so far: workers live on after a task and need their memory for others."""
+        self._known = {}
+
 
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> WordEncoder:
@@ -222,6 +237,7 @@ def pack_documents(
             place(pool.next_sequence())
         for sequence in pool.last_sequences():
             place(sequence)
+        encoder.forget()
         yield pd.DataFrame(rows, columns=columns)
 
     kind = docs.schema[key].dataType.simpleString()
