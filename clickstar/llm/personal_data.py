@@ -191,20 +191,17 @@ def redact(marked: DataFrame, text: str = "text", spans: str = "spans") -> DataF
 
     Overlapping spans are replaced together, under the kind that starts first.
     """
-
-    @F.pandas_udf("string")
-    def replace(texts: pd.Series, found: pd.Series) -> pd.Series:
-        out = []
-        for value, marks in zip(texts, found, strict=True):
-            parts, done = [], 0
-            for mark in sorted(marks if marks is not None else [], key=lambda m: (m["start"], -m["end"])):
-                if mark["start"] >= done:
-                    parts += [value[done : mark["start"]], f"[{mark['kind'].upper()}]"]
-                done = max(done, mark["end"])
-            out.append("".join([*parts, value[done:]]) if parts else value)
-        return pd.Series(out, dtype=object)
-
-    return marked.withColumn(text, replace(text, spans)).drop(spans)
+    parts = F.expr(
+        f"""aggregate(
+            array_sort(transform(`{spans}`, s -> struct(s.start as start, -s.end as minus_end, s.kind as kind))),
+            struct('' as done, 0 as at),
+            (x, s) -> struct(
+                if(s.start < x.at, x.done,
+                   concat(x.done, substring(`{text}`, x.at + 1, s.start - x.at), '[', upper(s.kind), ']')) as done,
+                greatest(x.at, -s.minus_end) as at),
+            x -> concat(x.done, substring(`{text}`, x.at + 1)))"""
+    )
+    return marked.withColumn(text, F.when(F.size(spans) > 0, parts).otherwise(F.col(text))).drop(spans)
 
 
 def list_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

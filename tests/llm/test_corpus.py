@@ -244,6 +244,14 @@ def test_personal_data_and_disclosing_terms(spark):
     assert clean[20] == "copied words by [EMAIL]"
 
 
+def test_overlapping_spans_are_replaced_together(spark):
+    # Made-up spans.
+    spans = [("phone", 3, 5), ("email", 1, 4), ("ip", 8, 9), ("card", 8, 10), ("term", 10, 11)]
+    rows = [(1, "é😀cdefghijkl", spans), (2, "abc", []), (3, None, [])]
+    marked = spark.createDataFrame(rows, "doc_id long, text string, spans array<struct<kind: string, start: int, end: int>>")
+    assert [tuple(r) for r in personal_data.redact(marked).collect()] == [(1, "é[EMAIL]fgh[CARD][TERM]l"), (2, "abc"), (3, None)]
+
+
 def test_terms_far_from_their_entity_disclose_it(spark):
     # Made-up address; "zorro" signs the texts that begin with it, "often" is as frequent there but frequent elsewhere too.
     rng = np.random.default_rng(2)
