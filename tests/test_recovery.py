@@ -12,7 +12,7 @@ from clickstar.operators.holidays import holiday_dates
 from clickstar.operators.identity import link_people
 from clickstar.operators.quality import ConstraintViolation
 from clickstar.plans import refresh
-from clickstar.sources import feed
+from clickstar.sources import feed, json_files
 from clickstar.sources.warehouse import Warehouse
 from pyspark.sql import functions as F
 
@@ -76,3 +76,28 @@ def test_a_load_stopped_midway_changes_no_table(spark, scratch):
         warehouse.replace_all({**star, "locations": broken})
     assert [tuple(r) for r in warehouse.read("users").collect()] == [(1, "7")]
     assert len(os.listdir(warehouse.root)) - sum(n.startswith(".") for n in os.listdir(warehouse.root)) == 2
+
+
+def test_a_dimension_is_not_appended_twice(spark, scratch):
+    warehouse = Warehouse(spark, os.path.join(scratch, "warehouse"), {"users": schemas.USERS})
+    warehouse.create()
+    users = spark.createDataFrame([(1, "7"), (2, "8")], schemas.USERS)
+    warehouse.append("users", users)
+    for again in (users, spark.createDataFrame([(3, "9"), (3, "10")], schemas.USERS)):
+        with pytest.raises(ConstraintViolation):
+            warehouse.append("users", again)
+    assert warehouse.read("users").count() == 2
+
+
+def test_broken_feed_files_do_not_pass_unnoticed(spark, scratch):
+    # Made-up files: one is cut short.
+    whole = '[{"event": "view", "properties": null}, {"event": "search", "properties": {"os": "Linux"}}]'
+    for name, text in (("whole", whole), ("broken", whole[:-30])):
+        os.makedirs(os.path.join(scratch, "feed"), exist_ok=True)
+        with open(os.path.join(scratch, "feed", f"{name}.json"), "w") as file:
+            file.write(text)
+    assert json_files.read_json_envelopes(spark, os.path.join(scratch, "feed", "whole.json")).count() == 2
+    with pytest.raises(Exception, match="(?i)malformed"):
+        json_files.read_json_envelopes(spark, os.path.join(scratch, "feed")).collect()
+    kept = json_files.read_json_envelopes(spark, os.path.join(scratch, "feed"), skip_broken=True).collect()
+    assert [r["event"] for r in kept if r["event"]].count("search") == 1
