@@ -78,27 +78,13 @@ def failed_fetches(feed: DataFrame) -> DataFrame:
     )
 
 
-def latest_usable_fetches(feed: DataFrame) -> DataFrame:
-    """Per (source, window) the latest usable fetch: greatest ``fetched_at``, then ``fetch_id``.
-
-    The winner is chosen on narrow columns first, so response bodies move once,
-    in the semi-join that keeps the winners.
-    """
-    winners = (
-        feed.where(usable(feed))
-        .groupBy("source", "window_start", "window_end")
-        .agg(F.max(F.struct("fetched_at", "fetch_id")).getField("fetch_id").alias("fetch_id"))
-    )
-    return feed.join(winners.select("fetch_id"), "fetch_id", "left_semi")
-
-
 def landed_rows(feed: DataFrame) -> DataFrame:
-    """Raw-stage rows of the latest usable fetch per (source, window), typed.
+    """Raw-stage rows of the usable fetches in ``feed``, typed.
 
     Each envelope gives ``source``, ``window_id``, the event and its typed
     properties; an event on a window edge stays in both windows.
     """
-    envelopes = extract_windows(latest_usable_fetches(feed))
+    envelopes = extract_windows(feed)
     return envelopes.select(
         "source",
         window_id("window_start", "window_end").alias("window_id"),
