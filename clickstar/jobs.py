@@ -20,9 +20,11 @@ from clickstar.functions.text import extract_user_id as extract_user_id_col
 from clickstar.functions.users import user_type
 from clickstar.operators import cleaning, filters, geo, holidays, identity, quality, windows
 from clickstar.plans import clean as clean_plan
-from clickstar.plans import active, daily, refresh, reports, star, visits
+from clickstar.plans import accounting, active, daily, refresh, reports, star, visits
 from clickstar.session import materialize, read_table, scratch_path
 from clickstar.sources import delivery_store, event_store, exports, feed, landings, stages
+from clickstar.sources.ledger import Ledger
+from clickstar.sources.warehouse import Warehouse
 from clickstar.streaming import arrivals
 
 log = logging.getLogger(__name__)
@@ -431,6 +433,20 @@ def run_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def account_for_events(spark: SparkSession, root: str) -> DataFrame:
+    """Run the refresh in recorded steps and count what became of every landed event."""
+    ledger = Ledger(spark, scratch_path(spark, "refresh-steps"))
+    steps = accounting.refresh_in_steps(ledger, _feed(spark, root), _countries(spark, root), _rules(spark, root))
+    return accounting.account_for_events(ledger, steps)
+
+
+def event_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Store the counts of events and visitors by all combinations of attributes, and read them back."""
+    stored = Warehouse(spark, scratch_path(spark, "event-cube"), {"event_cube": schemas.EVENT_CUBE})
+    stored.replace_all({"event_cube": reports.event_cube(_loaded_warehouse(spark, root).star())})
+    return stored.read("event_cube")
+
+
 # --- event store and endpoint ----------------------------------------------------------------
 
 

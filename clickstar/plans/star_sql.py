@@ -122,6 +122,19 @@ LEFT JOIN dim_location l ON f.location_key = l.id
 LEFT JOIN dim_device v ON f.device_key = v.id
 """
 
+EVENT_CUBE = STAR_CTE + """
+SELECT concat_ws(',', CASE WHEN grouping(date) = 0 THEN 'date' END, CASE WHEN grouping(country) = 0 THEN 'country' END,
+                 CASE WHEN grouping(device_type) = 0 THEN 'device_type' END,
+                 CASE WHEN grouping(user_type) = 0 THEN 'user_type' END) AS grouped_by,
+       date, country, device_type, user_type, count(*)::BIGINT AS nevents,
+       count(DISTINCT unique_visitor_id)::BIGINT AS nvisitors
+FROM (
+    SELECT c.time::DATE AS date, c.country, v.device_type, c.unique_visitor_id,
+           CASE WHEN regexp_matches(c.ha_user_id, '^0*[1-9]') THEN 'Authenticated' ELSE 'Unauthenticated' END AS user_type
+    FROM clean c LEFT JOIN dim_device v ON c.browser = v.browser AND c.os = v.os
+) GROUP BY CUBE (date, country, device_type, user_type) HAVING count(*) > 0
+"""
+
 BUILD_REPORT = STAR_CTE + """
 SELECT report, label, nevents,
        (row_number() OVER (PARTITION BY report ORDER BY nevents DESC, label ASC NULLS FIRST) - 1)::INT AS row_num

@@ -90,3 +90,14 @@ REPORT = T.StructType([
     T.StructField("label", T.StringType()),
     T.StructField("nevents", T.LongType()),
 ])
+
+# Counts of fact rows and visitors by day, country, device type and user type, with subtotals.
+EVENT_CUBE = T.StructType([
+    T.StructField("grouped_by", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("device_type", T.StringType()),
+    T.StructField("user_type", T.StringType()),
+    T.StructField("nevents", T.LongType()),
+    T.StructField("nvisitors", T.LongType()),
+])

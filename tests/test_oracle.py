@@ -64,6 +64,8 @@ CASES = {
     "check_constraints": star_sql.CHECK_CONSTRAINTS,
     "export_reports": star_sql.EXPORT_REPORTS,
     "run_full_refresh": refresh_sql.RUN_FULL_REFRESH,
+    "account_for_events": refresh_sql.ACCOUNT_FOR_EVENTS,
+    "event_cube": star_sql.EVENT_CUBE,
     "extract_windows": source_sql.EXTRACT_WINDOWS,
     "failed_fetches": source_sql.FAILED_FETCHES,
     "fetch_raw_windows": source_sql.FETCH_RAW_WINDOWS,
