@@ -4,14 +4,16 @@ Envelope files (Parquet, columns ``event, properties, received_at``) arriving
 in a folder are read as a stream, flattened and typed. Rejected envelopes go
 to a quarantine sink with their reason. Of the accepted rows each micro-batch
 lands those that are not stored yet, so a copy lands once and a late row lands
-too, however long after the first or after the event it arrives. The stored rows
-serve as the memory; there is no state that has to expire. Batches write to
-folders of their own, so a restart neither loses nor repeats rows.
+too, however long after the first or after the event it arrives. A state store on
+disk remembers the rows of the last days; for older ones the stored rows serve as the
+memory. Batches write to folders of their own, so a restart neither loses nor repeats
+rows. The checkpoints hold the state, so they belong to the landed rows: keep both or neither.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -48,6 +50,15 @@ LANDED = T.StructType([
 ])
 
 
+# How long the state store remembers a landed row, and by how much the clocks of machines may differ.
+REMEMBERED = "2 days"
+CLOCK_SLACK = "1 hour"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Folders of one ingest: the source, the two sinks and their checkpoints."""
@@ -92,30 +103,55 @@ def read_envelope_stream(spark: SparkSession, source: str, max_files_per_trigger
 
 
 def accepted_stream(envelopes: DataFrame) -> DataFrame:
-    """Typed, accepted rows as they arrive, copies included."""
-    return typed_with_arrival(envelopes).where(is_accepted()).select(*schemas.RAW_COLUMNS)
+    """Typed, accepted rows, each with the time ``seen_at`` of its batch, without copies of rows that came lately.
+
+    Rows are remembered for ``REMEMBERED`` in a state store on disk. The watermark follows
+    the clock and not the events, so no late event is dropped.
+    """
+    rows = typed_with_arrival(envelopes).where(is_accepted()).select(*schemas.RAW_COLUMNS)
+    seen = rows.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", REMEMBERED)
+    return seen.dropDuplicatesWithinWatermark(list(schemas.RAW_COLUMNS))
 
 
-def land_new_rows(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+def land_new_rows(batch: DataFrame, batch_id: int, path: str, remembered: str = REMEMBERED) -> DataFrame:
     """Store the rows of a micro-batch that ``path`` does not hold yet, and return them.
 
-    Copies count as landed however much later they arrive. Only the event days
-    of the batch are read. A replayed batch ignores what it wrote before and
-    writes the same rows in the same place.
+    Copies count as landed however much later they arrive. Only the event days of the
+    batch are read. Of an :func:`accepted_stream`, only rows that are no longer remembered
+    can have been landed before; they lie in files older than ``remembered``, so no others
+    are read, and for events of the day there are none. A replayed batch ignores what it
+    wrote before and writes the same rows in the same place.
     """
     spark, keys = batch.sparkSession, list(schemas.RAW_COLUMNS)
     spark.createDataFrame([], LANDED).write.mode("ignore").partitionBy("event_date", "batch_id").parquet(path)
-    rows = batch.select(*keys).distinct().withColumn("event_date", F.to_date("time")).persist()
-    days = [row[0] for row in rows.select("event_date").distinct().collect()]
-    landed = spark.read.schema(LANDED).parquet(path)
-    landed = landed.where(F.col("event_date").isin(days) & (F.col("batch_id") != F.lit(batch_id))).alias("old")
+    seen_at = F.col("seen_at") if "seen_at" in batch.columns else F.lit(None).cast("timestamp")
+    rows = batch.groupBy(*keys).agg(F.min(seen_at).alias("seen_at")).withColumn("event_date", F.to_date("time")).persist()
+    days = rows.groupBy("event_date").agg(F.min("seen_at").alias("seen_at")).collect()
+    of_days = F.col("event_date").isin([row["event_date"] for row in days])
+    old = spark.read.schema(LANDED).parquet(path).where(of_days & (F.col("batch_id") != F.lit(batch_id)))
+    if clock := [row["seen_at"] for row in days if row["seen_at"]]:
+        forgotten = F.lit(min(clock)) - F.expr(f"INTERVAL {remembered}") + F.expr(f"INTERVAL {CLOCK_SLACK}")
+        old = old.where(F.col("_metadata.file_modification_time") < forgotten)
     same = reduce(and_, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in keys])
-    new = rows.alias("new").join(landed, same, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
-    writer = new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("event_date", "batch_id").parquet(path)
+    new = rows.drop("seen_at").alias("new").join(old.alias("old"), same, "left_anti")
+    writer = new.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "batch_id").parquet(path)
     rows.unpersist()
     stored = spark.read.schema(LANDED).parquet(path)
-    return stored.where(F.col("event_date").isin(days) & (F.col("batch_id") == F.lit(batch_id))).select(*keys)
+    return stored.where(of_days & (F.col("batch_id") == F.lit(batch_id))).select(*keys)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB and run no batches without data."""
+    before = {name: spark.conf.get(name) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _start(writer, trigger_once: bool, processing_time: str) -> StreamingQuery:
@@ -151,13 +187,14 @@ def start_ingest(
     the job can run on a schedule; otherwise it polls every ``processing_time``.
     """
     source = read_envelope_stream(spark, paths.source, max_files_per_trigger)
-    land = _start(
-        accepted_stream(source)
-        .writeStream.option("checkpointLocation", paths.checkpoint("events"))
-        .foreachBatch(lambda batch, batch_id: land_new_rows(batch, batch_id, paths.events)),
-        available_now,
-        processing_time,
-    )
+    with _state_on_disk(spark):
+        land = _start(
+            accepted_stream(source)
+            .writeStream.option("checkpointLocation", paths.checkpoint("events"))
+            .foreachBatch(lambda batch, batch_id: land_new_rows(batch, batch_id, paths.events)),
+            available_now,
+            processing_time,
+        )
     reasons = envelope_reason(read_envelope_stream(spark, paths.source, max_files_per_trigger))
     rejected = reasons.where(F.col("reason").isNotNull()).select(
         F.col("received_at").cast("timestamp_ntz").alias("received_at"),
@@ -213,7 +250,8 @@ def start_window_counts(
         .writeStream.option("checkpointLocation", paths.checkpoint("window_counts"))
         .foreachBatch(_write_counts(paths))
     )
-    return _start(writer, available_now, processing_time)
+    with _state_on_disk(spark):
+        return _start(writer, available_now, processing_time)
 
 
 def read_window_counts(spark: SparkSession, path: str) -> DataFrame:

@@ -61,6 +61,25 @@ def test_ingest_lands_each_distinct_row_once_across_restarts(spark, scratch):
     assert reasons == ["bad_time", "no_event", "no_properties", "no_visitor"]
 
 
+def test_only_files_that_may_hold_forgotten_rows_are_compared(spark, scratch):
+    path, now = os.path.join(scratch, "landed"), dt.datetime.now()
+    schema = ingest.T.StructType([*schemas.RAW.fields, ingest.T.StructField("seen_at", ingest.T.TimestampType())])
+
+    def land(batch_id, *events):
+        rows = [(e, T0, "v", None, "Chrome", "Linux", "US", now + dt.timedelta(minutes=1)) for e in events]
+        return sorted(r["event"] for r in ingest.land_new_rows(spark.createDataFrame(rows, schema), batch_id, path).collect())
+
+    assert land(0, "view", "search") == ["search", "view"]
+    # The stream remembers rows landed just now, so their file is not read and a copy given here passes.
+    assert land(1, "view") == ["view"]
+    for folder, _, names in os.walk(path):
+        for name in names:
+            os.utime(os.path.join(folder, name), (now.timestamp() - 3 * 86_400,) * 2)
+    assert land(2, "view", "booking") == ["booking"]
+    assert land(2, "view", "booking") == ["booking"]
+    assert land(3) == []
+
+
 def test_window_counts_fold_in_late_rows_once(spark, scratch):
     paths, everything = _run(spark, scratch, lambda s, p: (ingest.start_window_counts(s, p, max_files_per_trigger=1),))
     got = sorted(tuple(r) for r in ingest.read_window_counts(spark, paths.window_counts).collect())
