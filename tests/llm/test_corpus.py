@@ -314,6 +314,25 @@ def test_queries_get_all_neighbours_from_many_small_leaves(spark):
     assert hits >= 0.9 * len(found)
 
 
+def test_a_query_goes_once_to_each_block_of_rows():
+    # Three leaves share the first block, an empty one has no rows, and the large one spans three blocks.
+    blocks = vector_search.Blocks(np.array([3, 2, 4, 0, 22]), 10)
+    assert blocks.reached([0, 1, 2]).tolist() == [0]
+    assert blocks.reached([4]).tolist() == [0, 1, 2, 3]
+    assert blocks.reached([4, 2, 0, 1, 3]).tolist() == [0, 1, 2, 3]
+
+
+def test_blocks_and_parts_find_the_same_neighbours(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(900, 6)))], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(vector_search, "LEAF_ROWS", 20)
+    whole = vector_search.nearest_vectors(table, F.col("id") % 3 == 0, k=5, recall=1.0).collect()
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 70)
+    cut = vector_search.nearest_vectors(table, F.col("id") % 3 == 0, k=5, recall=1.0).collect()
+    whole, cut = ({(r["query_id"], r["vec_id"]) for r in rows} for rows in (whole, cut))
+    assert len(cut) == len(whole) == 1500 and len(cut & whole) >= 0.97 * 1500
+
+
 def test_scores_do_not_depend_on_the_partitions(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     labels, docs = co_training.good_labels(read_table(spark, root, "labels")), read_table(spark, root, "documents")
