@@ -229,6 +229,20 @@ def test_list_of_landed_windows(spark, scratch):
     assert stage.windows().count() == stage.rows().count() == 0
 
 
+def test_chunks_of_a_day_share_files(spark, scratch):
+    rows = []
+    for i in range(60):  # invented: one event in each window of five hours, from two sources
+        start = T0 + dt.timedelta(minutes=5 * i)
+        for number, source in enumerate(("s", "t")):
+            body = _body(("view", str(start), f"v{i}"))
+            rows.append((2 * i + number, source, start, start + dt.timedelta(minutes=5), start, 200, body))
+    stage = LandedFeed(spark, os.path.join(scratch, "raw"))
+    stage.land(_feed(spark, rows))
+    assert stage.rows().select("source", "window_id").distinct().count() == 120
+    files = [f for _, _, names in os.walk(stage.parts.path("chunks", 1)) for f in names if f.endswith(".parquet")]
+    assert len(files) <= 8
+
+
 def test_full_refresh_is_repeatable(spark, scratch):
     from clickstar.plans.refresh import Layout, run_full_refresh
     from tests.test_golden import COUNTRIES, COUNTRY_SCHEMA, RULE_SCHEMA, RULES
