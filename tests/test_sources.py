@@ -243,6 +243,14 @@ def test_chunks_of_a_day_share_files(spark, scratch):
     assert len(files) <= 8
 
 
+def test_requests_are_not_broadcast(spark):
+    # One made-up event, and a call without a period, which is expanded into every hour of the store.
+    store = spark.createDataFrame([("view", T0, "v", None, None, None, None)], schemas.RAW)
+    calls = spark.createDataFrame([(1, "view", None), (2, None, None)], "request_id long, event_id string, timeperiod string")
+    plan = event_store.serve_event_requests(calls, store)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortMergeJoin") >= 2
+
+
 def test_full_refresh_is_repeatable(spark, scratch):
     from clickstar.plans.refresh import Layout, run_full_refresh
     from tests.test_golden import COUNTRIES, COUNTRY_SCHEMA, RULE_SCHEMA, RULES
