@@ -9,7 +9,8 @@ import os
 
 import pytest
 
-from clickstar import jobs
+from clickstar import jobs, schemas
+from clickstar.plans import reports
 
 
 def plan_text(df) -> str:
@@ -52,3 +53,13 @@ def test_cleaning_shuffles_the_events_once(spark, root):
         if line.startswith("Arguments: hashpartitioning(") and "REPARTITION_BY_COL" in line
     ]
     assert len(full_row_exchanges) == 1, full_row_exchanges
+
+
+def test_rows_repeated_for_the_cube_are_counted_before_they_are_shuffled(spark):
+    star = {name: spark.createDataFrame([], schema) for name, schema in schemas.STAR_TABLES.items()}
+    # Two made-up visitors; keys without a dimension member give NULL attributes.
+    facts = [("view", 1, "a", None, 1, None), ("view", 2, "a", None, 1, None), ("view", 1, "b", None, 1, None)]
+    cube = reports.event_cube({**star, "events": spark.createDataFrame(facts, schemas.FACT)})
+    assert {(r["nevents"], r["nvisitors"]) for r in cube.collect()} == {(3, 2)} and cube.count() == 16
+    plan = plan_text(cube)
+    assert "Expand" not in plan and "Generate" in plan
