@@ -13,13 +13,13 @@ import pytest
 
 from clickstar import jobs
 from clickstar.operators import keys
-from clickstar.plans import clean_sql, reports, star, star_sql
+from clickstar.plans import clean_sql, reports, star_sql
 from tests.helpers import assert_same_rows
 
 
 @pytest.fixture()
 def large_paths(spark, monkeypatch):
-    monkeypatch.setattr(star, "dense_keys", functools.partial(keys.dense_keys, partitions=5))
+    monkeypatch.setattr(keys, "dense_keys", functools.partial(keys.dense_keys, partitions=5))
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
