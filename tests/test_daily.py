@@ -110,3 +110,21 @@ def test_given_days(spark, data_dir, scratch):
     assert _sorted(found.select(*columns, *device)) == _sorted(expected.select(*columns, *device))
     for name in LOOKUPS:
         assert star[name].agg(F.count("*") == F.max("id"), F.count("*") == F.count_distinct("id")).first() == (True, True)
+
+
+def test_the_rows_of_a_large_day_are_shared_between_tasks(spark, lookups, scratch):
+    small = {  # so small that a few rows fill a file
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100b",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        store = DailyStar(spark, scratch)
+        store.load(_raw(spark, [(0, f"v{i}", str(i), "Edge", "US") for i in range(200)]), *lookups)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(spark.read.parquet(store.parts.path("rows", 1)).inputFiles()) > 1
+    assert store.star()["events"].count() == 200
