@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickstar import schemas
 from clickstar.plans import visits
@@ -112,3 +113,18 @@ def test_a_period_reads_only_its_event_days(spark, envelopes):
     found = store.read("2026-01-02 00:00:00", "2026-01-02 12:00:00")
     assert [r.time for r in found.collect()] == [at("02 10:00:00")]
     assert all("event_day=2026-01-02" in path for path in found.inputFiles())
+
+
+def test_a_merge_reads_each_envelope_once(spark, envelopes):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(event):
+        reads.add(1)
+        return event
+
+    first, _ = delivery_store.delivery_days(envelopes)
+    store = delivery_store.DeliveryStore(spark, scratch_path(spark, "delivery-test"))
+    store.merge(envelopes.withColumn("event", seen.asNondeterministic()("event")), first)
+    assert store.read().count() == 1
+    assert reads.value == envelopes.count()
