@@ -124,6 +124,16 @@ def test_words_get_the_ids_of_the_whole_text(spark):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_a_word_is_encoded_once_whatever_its_capitals_and_ending(monkeypatch):
+    path, asked = packing.default_tokenizer(), []
+    encode = packing.WordEncoder._ids
+    monkeypatch.setattr(packing.WordEncoder, "_ids", lambda self, text, *args: asked.append(text) or encode(self, text, *args))
+    text = "Tree tree! TREE?! tree..."
+    ids = next(packing.WordEncoder(path).encode([text]))
+    assert np.frombuffer(ids, "<u4").tolist() == packing.Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert sum("tree" in part.lower() for part in asked) == 1
+
+
 def test_quality_counts_of_odd_texts(odd):
     words = re.compile(r"[^\x20\x09-\x0D]+")
     for row in quality_rules.judge_quality(odd).collect():
