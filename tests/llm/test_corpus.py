@@ -276,6 +276,16 @@ def test_terms_far_from_their_entity_disclose_it(spark):
     assert personal_data.mark_personal_data(docs.limit(0)).count() == 0
 
 
+def test_texts_of_nothing_but_personal_data(spark):
+    # Made-up address.
+    texts = ["x@y.example.org", "x@y.example.org 1", "2 x@y.example.org", "3, x@y.example.org"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    marked = personal_data.mark_personal_data(docs).collect()
+    assert {r["doc_id"]: [texts[r["doc_id"]][s["start"] : s["end"]] for s in r["spans"]] for r in marked} == dict.fromkeys(
+        range(4), ["x@y.example.org"]
+    )
+
+
 def test_long_runs_of_digits_take_no_longer_by_the_square():
     text = "1" * 1_000_000 + " 10.0.0.7." + "2" * 1_000_000 + ".1.1"
     assert [s for s in personal_data.find_personal_data(text) if s[0] == "ip"] == [("ip", 1_000_001, 1_000_009)]
