@@ -10,7 +10,9 @@ import os
 import pytest
 
 from clickstar import jobs, schemas
+from clickstar.operators import quality
 from clickstar.plans import reports
+from clickstar.plans.star import fact_rows
 
 
 def plan_text(df) -> str:
@@ -55,6 +57,17 @@ def test_cleaning_shuffles_the_events_once(spark, root):
     assert len(full_row_exchanges) == 1, full_row_exchanges
 
 
+def test_times_are_never_broadcast(spark, scratch):
+    tables = {"clean": schemas.CLEAN, **schemas.STAR_TABLES}
+    for name, schema in tables.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}")
+    star = {name: spark.read.schema(schema).parquet(f"{scratch}/{name}") for name, schema in tables.items()}
+    facts = fact_rows(star["clean"], {"event_date": star["event_date"], "locations": star["locations"]})
+    checks = quality.check_constraints(star)
+    for table in (facts, reports.events_per_day(star), reports.denormalize_fact(star), checks):
+        assert plan_text(table).count(") SortMergeJoin") == 1
+
+
 def test_rows_repeated_for_the_cube_are_counted_before_they_are_shuffled(spark):
     star = {name: spark.createDataFrame([], schema) for name, schema in schemas.STAR_TABLES.items()}
     # Two made-up visitors; keys without a dimension member give NULL attributes.
