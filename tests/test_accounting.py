@@ -28,7 +28,7 @@ class StoppedLedger(Ledger):
         return super().step(name, inputs, lost if name == self.stop_in else work)
 
 
-def test_a_run_stopped_in_any_step_continues_there(spark, data_dir, scratch):
+def test_a_run_stopped_in_any_step_continues_there(spark, data_dir, scratch, capsys):
     root = os.path.join(data_dir, "odd")
     tables = [read_table(spark, root, name) for name in ("feed_responses", "country_codes", "holiday_rules")]
     for number, name in enumerate(STEPS):
@@ -42,6 +42,9 @@ def test_a_run_stopped_in_any_step_continues_there(spark, data_dir, scratch):
     assert set(before) < set(resumed.finished()) and refresh_in_steps(resumed, *tables) == steps
     counts = [sorted(map(str, account_for_events(run, refresh_in_steps(run, *tables)).collect())) for run in (resumed, whole)]
     assert counts[0] == counts[1] != []
+    capsys.readouterr()
+    account_for_events(resumed, steps).explain()
+    assert capsys.readouterr().out.count("SortMergeJoin") == 1  # the times, which are too many to broadcast
 
 
 def test_only_steps_with_changed_inputs_are_done_again(spark, scratch):
