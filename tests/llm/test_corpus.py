@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import itertools
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickstar.llm import (
+    classifier,
     co_training,
     extraction,
     language_id,
@@ -382,6 +384,17 @@ def test_all_unlabelled_documents_teach_the_views(spark):
     assert score[9000] > score[9001] + 0.05
 
 
+def test_fitting_needs_little_memory_for_each_feature():
+    rng = np.random.default_rng(4)
+    rows = list(rng.integers(1, 3000, (4000, 100), dtype=np.int32))
+    tracemalloc.start()
+    try:
+        classifier.fit(rows, rng.integers(0, 3, 4000), 3)
+        assert tracemalloc.get_traced_memory()[1] < 45 * 4000 * 101
+    finally:
+        tracemalloc.stop()
+
+
 def test_rates_meet_the_targets(spark):
     rows = [(i, 100, [0.9, 0.1] if i % 2 else [0.1, 0.9]) for i in range(100)]
     posteriors = spark.createDataFrame(rows, "doc_id long, tokens long, posterior array<double>")
