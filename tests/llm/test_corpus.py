@@ -420,6 +420,15 @@ def test_rates_are_those_of_least_squares(spark):
     assert ((found.sum(0) - wanted) ** 2).sum() <= 1.05 * ((best @ parts - wanted) ** 2).sum()
 
 
+def test_filters_on_rates_stay_short(spark, capsys, monkeypatch):
+    """Each round names the last rate several times; a filter on the result must not repeat them all."""
+    rows = [(i * 37 % 900, [i % 10 / 10, 0.9 - i % 10 / 10, 0.1]) for i in range(200)]
+    posteriors = spark.createDataFrame(rows, "tokens long, posterior array<double>")
+    monkeypatch.setattr(mixing, "MAX_ROUNDS", 5)  # not a round after which the rates are stored anyway
+    mixing.fit_rates(posteriors, {"a": 0.9, "b": 0.07, "c": 0.03}).where("rate > 0.5").explain()
+    assert len(capsys.readouterr().out) < 2000
+
+
 def test_mixing_odd_texts(odd):
     labelled = odd.select("doc_id", F.lit("a").alias("domain")).limit(0)
     mix = mixing.mix_to_targets(odd, labelled, {"a": 0.5, "b": 0.5})
